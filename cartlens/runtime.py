@@ -39,11 +39,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared work folder and read it back.
 
-    Used by iterative jobs so that a lost executor does not force a recompute
-    from the first iteration.
+    The result's lineage starts at that table, so a lost executor recomputes
+    nothing before it, and a result used by several later steps is computed
+    once.  Parquet is written in one pass (an RDD checkpoint would compute the
+    data twice) and read back with column pruning.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
