@@ -66,17 +66,17 @@ def test_frequent_itemsets_match_brute_force(spark, sf001):
     baskets = _baskets(sf001)
     need = math.ceil(0.01 * len(baskets))
     want = {}
-    level = [frozenset([p]) for p in {p for b in baskets.values() for p in b}]
-    while level:
+    alive = {p for b in baskets.values() for p in b}
+    size = 1
+    while alive:
         counts = Counter()
         for b in baskets.values():
-            for s in level:
-                if s <= b:
-                    counts[s] += 1
+            for combo in itertools.combinations(sorted(b & alive), size):
+                counts[combo] += 1
         frequent = {s: c for s, c in counts.items() if c >= need}
-        want.update({tuple(sorted(s)): c for s, c in frequent.items()})
-        keys = list(frequent)
-        level = list({a | b for a in keys for b in keys if len(a | b) == len(a) + 1})
+        want.update(frequent)
+        alive = {p for s in frequent for p in s}
+        size += 1
     got = {tuple(r[0]): (r[1], r[2]) for r in cp.frequent_itemsets_job(spark, sf001).collect()}
     assert got == {k: (len(k), v) for k, v in want.items()}
 
