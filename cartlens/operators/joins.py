@@ -39,3 +39,28 @@ def department_lines(lines: DataFrame, products: DataFrame, departments: DataFra
     return lines.join(products, "product_id", "inner").join(
         departments, "department_id", "inner"
     )
+
+
+def enriched_lines(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, aisles: DataFrame, departments: DataFrame
+) -> DataFrame:
+    """Every line with its order's customer and time fields and its product's
+    catalog names; left joins, so no line is lost and unknown keys give nulls.
+
+    Orders are reduced to one row per order_id and aisles and departments to
+    distinct rows, so no line is multiplied.
+    """
+    order_fields = orders.dropDuplicates(["order_id"]).select(
+        "order_id", "user_id", "order_number", "order_dow", "order_hour_of_day", "placed_at"
+    )
+    return (
+        lines.join(order_fields, "order_id", "left")
+        .join(products.select("product_id", "product_name", "aisle_id", "department_id"), "product_id", "left")
+        .join(aisles.select("aisle_id", "aisle").distinct(), "aisle_id", "left")
+        .join(departments.select("department_id", "department").distinct(), "department_id", "left")
+        .select(
+            "order_id", "product_id", "add_to_cart_order", "reordered", "user_id", "order_number",
+            "order_dow", "order_hour_of_day", "placed_at", "product_name", "aisle_id", "aisle",
+            "department_id", "department",
+        )
+    )

@@ -163,3 +163,25 @@ def load_dataset_job(spark: SparkSession, root: str) -> DataFrame:
 LOAD_DATASET_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in ORDER_TABLES
 )
+
+
+def order_lines_enriched_job(spark: SparkSession, root: str) -> DataFrame:
+    """Denormalised prior lines: order, customer, time and catalog fields on every line."""
+    return joins.enriched_lines(
+        _t(spark, root, "order_lines_prior"),
+        _t(spark, root, "grocery_orders"),
+        _t(spark, root, "products"),
+        _t(spark, root, "aisles"),
+        _t(spark, root, "departments"),
+    )
+
+
+ORDER_LINES_ENRICHED_SQL = """
+SELECT l.order_id, l.product_id, l.add_to_cart_order, l.reordered, o.user_id, o.order_number, o.order_dow,
+       o.order_hour_of_day, o.placed_at, p.product_name, p.aisle_id, a.aisle, p.department_id, d.department
+FROM order_lines_prior l
+LEFT JOIN (SELECT DISTINCT * FROM grocery_orders) o ON l.order_id = o.order_id
+LEFT JOIN products p ON l.product_id = p.product_id
+LEFT JOIN (SELECT DISTINCT aisle_id, aisle FROM aisles) a ON p.aisle_id = a.aisle_id
+LEFT JOIN (SELECT DISTINCT department_id, department FROM departments) d ON p.department_id = d.department_id
+"""

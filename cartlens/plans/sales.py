@@ -271,7 +271,7 @@ ud AS (
   JOIN products p ON l.product_id = p.product_id
   WHERE p.department_id IS NOT NULL
   GROUP BY o.user_id, p.department_id)
-SELECT user_id, map_from_entries(list((department_id, n))) AS department_lines, sum(n) AS total_lines
+SELECT user_id, map_from_entries(list((department_id, n))) AS department_lines, sum(n)::BIGINT AS total_lines
 FROM ud GROUP BY user_id
 """
 

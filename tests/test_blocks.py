@@ -19,6 +19,7 @@ CASES = {
     "department_lines": (bl.department_lines_job, bl.DEPARTMENT_LINES_SQL),
     "load_dataset": (bl.load_dataset_job, bl.LOAD_DATASET_SQL),
     "csv_scan_quoted": (rt.csv_scan_quoted_job, rt.CSV_SCAN_QUOTED_SQL),
+    "order_lines_enriched": (bl.order_lines_enriched_job, bl.ORDER_LINES_ENRICHED_SQL),
 }
 RANKED = {
     "top_k": (bl.top_k_job, bl.TOP_K_SQL),
