@@ -319,6 +319,17 @@ FROM (SELECT row_number() OVER () AS ordinal, column_name, column_type AS data_t
 )
 
 
+DATASET_LOAD_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(ordinal AS INTEGER) AS ordinal, column_name,
+  CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                 WHEN 'DOUBLE' THEN 'double' ELSE 'timestamp' END AS data_type,
+  (SELECT count(*) FROM {t}) AS row_count
+FROM (SELECT row_number() OVER () AS ordinal, column_name, column_type AS data_type
+      FROM (DESCRIBE SELECT * FROM {t}))"""
+    for t in ORDER_TABLES
+)
+
+
 # --- runners ------------------------------------------------------------------
 
 

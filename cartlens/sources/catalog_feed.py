@@ -30,13 +30,13 @@ FEED_FILE_DATE = r"catalog_update_(\d{4}-\d{2}-\d{2})\.csv"
 
 
 def feed_date(feed_file: Column) -> Column:
-    """The date a catalog update file is named after."""
-    return F.to_date(F.regexp_extract(feed_file, FEED_FILE_DATE, 1), "yyyy-MM-dd")
+    """The date a catalog update file is named after (null if the name has none)."""
+    return F.try_to_date(F.regexp_extract(feed_file, FEED_FILE_DATE, 1), F.lit("yyyy-MM-dd"))
 
 
 def _named(fields: Column, header: Column, name: str) -> Column:
     pos = F.array_position(header, name)
-    return F.when(pos > 0, F.element_at(fields, pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
 
 
 def _digits(c: Column, allow_empty: bool) -> Column:

@@ -176,3 +176,26 @@ def test_as_of_lookup_matches_python(spark, odd):
         want.append(tuple(norm(x) for x in (r["order_id"], r["product_id"], r["add_to_cart_order"], placed, *match)))
     got = spark_rows(ca.lines_with_catalog_as_of_job(spark, odd))
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_short_and_long_lines_are_field_count_rejects(spark):
+    from cartlens.sources.catalog_feed import parse_catalog_feed
+
+    # Made-up update file with a line missing fields and a line with extra fields.
+    feed = spark.createDataFrame(
+        [
+            ("catalog_update_2025-01-02.csv", 1, "product_id,aisle_id,department_id,product_name\r"),
+            ("catalog_update_2025-01-02.csv", 2, "5,1,2"),
+            ("catalog_update_2025-01-02.csv", 3, "5,1,2,abc,extra"),
+            ("catalog_update_2025-01-02.csv", 4, '007 ,, 3 ,"a ""b"", c"\r'),
+            ("catalog_update_2025-01-02.csv", 5, "N/A,1,2,x"),
+            ("catalog_update_2025-01-02.csv", 6, "8,x1,2,y"),
+            ("catalog_update_2025-01-02.csv", 7, '9,1,2,"open'),
+        ],
+        "feed_file string, line_no int, line string",
+    )
+    got = {r["line_no"]: (r["reason"], r["product_id"], r["product_name"], r["aisle_id"], r["department_id"])
+           for r in parse_catalog_feed(feed).collect()}
+    assert got[2][0] == "field_count" and got[3][0] == "field_count"
+    assert got[4] == (None, 7, 'a "b", c', None, 3)
+    assert got[5][0] == "bad_id" and got[6][0] == "bad_number" and got[7][0] == "unclosed_quote"

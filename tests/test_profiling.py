@@ -16,6 +16,7 @@ CASES = {
     "unused_aisles_departments": (pr.unused_aisles_departments_job, pr.UNUSED_AISLES_DEPARTMENTS_SQL),
     "aisle_department_spread": (pr.aisle_department_spread_job, pr.AISLE_DEPARTMENT_SPREAD_SQL),
     "schema_report": (pr.schema_report_job, pr.SCHEMA_REPORT_SQL),
+    "dataset_load_profile": (pr.dataset_load_profile_job, pr.DATASET_LOAD_PROFILE_SQL),
 }
 
 
