@@ -52,16 +52,21 @@ def pair_counts(basket_items: DataFrame, min_orders: int, max_basket: int = 256)
     )
     kept = basket_items.join(frequent, "product_id", "inner")
     sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("__m"))
-    # Both intermediate tables feed several branches below; checkpointing them
-    # computes each once and keeps the branches' lineage short.
-    sized = cut_lineage(kept.join(sizes, "order_id", "inner"))
+    # The sized basket items feed every branch below; writing them once
+    # computes them once and keeps each branch's lineage short.
+    sized = cut_lineage(kept.join(sizes, "order_id", "inner"), "basket-items")
     small = sized.where(F.col("__m") <= max_basket).select("order_id", "product_id")
     large = sized.where(F.col("__m") > max_basket)
-
-    light = cut_lineage(
-        _pairs_in(small, ["order_id"]).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("light"))
+    light = _pairs_in(small, ["order_id"]).groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("light")
     )
+    large_baskets = large.select("order_id").distinct().count()
+    if large_baskets == 0:
+        return light.where(F.col("light") >= min_orders).select(
+            "product_a", "product_b", F.col("light").alias("pair_orders")
+        )
 
+    light = cut_lineage(light, "basket-pairs")
     # Large baskets' contribution to the pairs seen in ordinary baskets.
     large_items = large.select("order_id", "product_id")
     via_a = light.select("product_a", "product_b").join(
@@ -75,22 +80,16 @@ def pair_counts(basket_items: DataFrame, min_orders: int, max_basket: int = 256)
         "product_b",
         (F.col("light") + F.coalesce("heavy", F.lit(0))).alias("pair_orders"),
     )
-
-    # Pairs seen only in large baskets, formed block by block.  The gate is a
-    # single row when at least ``min_orders`` baskets are large and empty
-    # otherwise, so in the usual case no large basket forms its pairs at all.
-    gate = (
-        large.select("order_id").distinct().agg(F.count(F.lit(1)).alias("__h"))
-        .where(F.col("__h") >= min_orders)
-        .select(F.lit(1).alias("__gate"))
+    if large_baskets < min_orders:
+        # A pair seen only in large baskets is in fewer than ``min_orders`` of them.
+        return known.where(F.col("pair_orders") >= min_orders)
+
+    # Pairs seen only in large baskets, formed block by block: item x of block
+    # i meets item y of block j (i <= j) under the key (order, i, j) only, so no
+    # task holds more than two blocks of one basket.
+    blocked = large.withColumn("__nb", F.ceil(F.col("__m") / F.lit(max_basket)).cast("int")).withColumn(
+        "__blk", F.pmod(F.xxhash64("product_id"), F.col("__nb")).cast("int")
     )
-    blocked = (
-        large.withColumn("__gate", F.lit(1))
-        .join(F.broadcast(gate), "__gate", "inner")
-        .withColumn("__nb", F.ceil(F.col("__m") / F.lit(max_basket)).cast("int"))
-        .withColumn("__blk", F.pmod(F.xxhash64("product_id"), F.col("__nb")).cast("int"))
-    )
-    # Item x of block i meets item y of block j (i <= j) under the key (i, j) only.
     low = blocked.select(
         "order_id",
         F.col("__blk").alias("__lo"),
@@ -107,9 +106,7 @@ def pair_counts(basket_items: DataFrame, min_orders: int, max_basket: int = 256)
         (F.col("__lo") < F.col("__hi")) | (F.col("__x") < F.col("__y"))
     )
     heavy_only = (
-        met.select(
-            F.least("__x", "__y").alias("product_a"), F.greatest("__x", "__y").alias("product_b")
-        )
+        met.select(F.least("__x", "__y").alias("product_a"), F.greatest("__x", "__y").alias("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("pair_orders"))
         .join(light.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti")

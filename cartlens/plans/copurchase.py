@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.graph import connected_components, weighted_pagerank
 from cartlens.operators.itemsets import baskets, pair_counts, product_basket_counts
+from cartlens.runtime import cut_lineage
 from cartlens.sources.tables import read_table
 
 MIN_PAIR_ORDERS = 20
@@ -36,7 +37,8 @@ GROUP BY 1, 2 HAVING count(*) >= 20
 
 def association_rules(lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
     """Rules antecedent -> consequent with support, confidence and lift, both directions."""
-    items = baskets(lines)
+    # Baskets feed the pair counts, the per-product counts and the total.
+    items = cut_lineage(baskets(lines), "baskets")
     pairs = pair_counts(items, min_orders)
     per_product = product_basket_counts(items)
     total = items.select("order_id").distinct().agg(F.count(F.lit(1)).alias("__n"))
