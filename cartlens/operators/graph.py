@@ -69,7 +69,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200, checkpoint_eve
 def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
     max_rounds: int = 1000,
     rounds_per_job: int = 5,
     broadcast_nodes: int = 2_000_000,

@@ -92,9 +92,15 @@ def frequent_itemsets(lines: DataFrame, min_support: float = MIN_ITEMSET_SUPPORT
 
 
 def copurchase_edges(lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
-    """(src, dst, weight) links between products bought together in ``min_orders`` baskets."""
-    return product_pair_counts(lines, min_orders).select(
-        F.col("product_a").alias("src"), F.col("product_b").alias("dst"), F.col("pair_orders").alias("weight")
+    """(src, dst, weight) links between products bought together in ``min_orders`` baskets.
+
+    The edge table is written once, since the graph algorithms read it many times.
+    """
+    return cut_lineage(
+        product_pair_counts(lines, min_orders).select(
+            F.col("product_a").alias("src"), F.col("product_b").alias("dst"), F.col("pair_orders").alias("weight")
+        ),
+        "copurchase-edges",
     )
 
 

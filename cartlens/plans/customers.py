@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.expressions import MICROS_PER_DAY, count_if, is_repeat, ratio
 from cartlens.plans.validation import LINE_COLUMNS
+from cartlens.runtime import cut_lineage
 from cartlens.sources.tables import load_dataset, read_table
 
 
@@ -287,8 +288,14 @@ def _history_lines(orders: DataFrame, prior: DataFrame, train: DataFrame | None)
 
 
 def true_repeat_purchases(orders: DataFrame, prior: DataFrame, train: DataFrame | None) -> DataFrame:
-    """Each line flagged 1 when its customer bought the product in an earlier order."""
-    lines = _history_lines(orders, prior, train)
+    """Each line flagged 1 when its customer bought the product in an earlier order.
+
+    The customer's lines are written once to the work folder: both the first
+    order number per (customer, product) and the flag read them, and the flag
+    joins back on that composite key, where adaptive execution can split a hot
+    pair instead of one window task holding it.
+    """
+    lines = cut_lineage(_history_lines(orders, prior, train), "history-lines")
     first = lines.groupBy("user_id", "product_id").agg(F.min("order_number").alias("__first"))
     flagged = lines.join(first, ["user_id", "product_id"], "inner")
     return flagged.select(

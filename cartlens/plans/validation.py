@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +68,8 @@ def _checked_orders(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates(["order_id"]).withColumn("reason", order_failure(orders))
 
 
-def orders_validated(orders: DataFrame) -> DataFrame:
-    """One row per order passing every check, eval_set trimmed and lower-cased."""
-    checked = _checked_orders(orders).where(F.col("reason").isNull())
-    return checked.select(
+def _clean_orders(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNull()).select(
         *[
             normalised_eval_set(F.col(c)).alias(c) if c == "eval_set" else F.col(c)
             for c in ORDER_COLUMNS
@@ -78,19 +77,37 @@ def orders_validated(orders: DataFrame) -> DataFrame:
     )
 
 
-def orders_quarantine(orders: DataFrame) -> DataFrame:
-    """One row per failing order with the first failed check; values as stored."""
-    return _checked_orders(orders).where(F.col("reason").isNotNull()).select(
+def _quarantined_orders(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull()).select(
         "order_id", "user_id", "order_dow", "order_hour_of_day", "eval_set", "reason"
     )
 
 
+def orders_validated(orders: DataFrame) -> DataFrame:
+    """One row per order passing every check, eval_set trimmed and lower-cased."""
+    return _clean_orders(_checked_orders(orders))
+
+
+def orders_quarantine(orders: DataFrame) -> DataFrame:
+    """One row per failing order with the first failed check; values as stored."""
+    return _quarantined_orders(_checked_orders(orders))
+
+
 def write_validated_orders(orders: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write ``<out>/orders_clean`` (sorted by order_id) and ``<out>/orders_quarantine``."""
+    """Write ``<out>/orders_clean`` (sorted by order_id) and ``<out>/orders_quarantine``.
+
+    The checked orders are kept (memory, then local disk) for the two writes,
+    so the input is read and de-duplicated once; a lost executor's share is
+    recomputed from the input.
+    """
     clean_path = posixpath.join(out_dir, "orders_clean")
     quarantine_path = posixpath.join(out_dir, "orders_quarantine")
-    orders_validated(orders).sortWithinPartitions("order_id").write.mode("overwrite").parquet(clean_path)
-    orders_quarantine(orders).write.mode("overwrite").parquet(quarantine_path)
+    checked = _checked_orders(orders).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _clean_orders(checked).sortWithinPartitions("order_id").write.mode("overwrite").parquet(clean_path)
+        _quarantined_orders(checked).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
     return clean_path, quarantine_path
 
 
@@ -126,11 +143,8 @@ def _checked_lines(
     return joined.select("line_set", *LINE_COLUMNS, reason.alias("reason")).distinct()
 
 
-def order_lines_validated(
-    prior: DataFrame, train: DataFrame | None, orders: DataFrame, products: DataFrame
-) -> DataFrame:
-    """Distinct lines of known orders and products; odd reorder flags become null."""
-    return _checked_lines(prior, train, orders, products).where(F.col("reason").isNull()).select(
+def _clean_lines(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNull()).select(
         "line_set",
         "order_id",
         "product_id",
@@ -139,21 +153,36 @@ def order_lines_validated(
     )
 
 
+def _quarantined_lines(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull())
+
+
+def order_lines_validated(
+    prior: DataFrame, train: DataFrame | None, orders: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Distinct lines of known orders and products; odd reorder flags become null."""
+    return _clean_lines(_checked_lines(prior, train, orders, products))
+
+
 def order_lines_quarantine(
     prior: DataFrame, train: DataFrame | None, orders: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Distinct failing lines with the first failed check as reason."""
-    return _checked_lines(prior, train, orders, products).where(F.col("reason").isNotNull())
+    return _quarantined_lines(_checked_lines(prior, train, orders, products))
 
 
 def write_validated_lines(
     prior: DataFrame, train: DataFrame | None, orders: DataFrame, products: DataFrame, out_dir: str
 ) -> tuple[str, str]:
-    """Write ``<out>/lines_clean`` and ``<out>/lines_quarantine``."""
+    """Write ``<out>/lines_clean`` and ``<out>/lines_quarantine`` from one pass of checks."""
     clean_path = posixpath.join(out_dir, "lines_clean")
     quarantine_path = posixpath.join(out_dir, "lines_quarantine")
-    order_lines_validated(prior, train, orders, products).write.mode("overwrite").parquet(clean_path)
-    order_lines_quarantine(prior, train, orders, products).write.mode("overwrite").parquet(quarantine_path)
+    checked = _checked_lines(prior, train, orders, products).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _clean_lines(checked).write.mode("overwrite").parquet(clean_path)
+        _quarantined_lines(checked).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
     return clean_path, quarantine_path
 
 
