@@ -32,12 +32,22 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     return _reader(spark, schema).csv(path)
 
 
+# Spark turns any field equal to ``nullValue`` into null, quoted or not; a NUL
+# character, which text fields do not hold, keeps a quoted empty field ("")
+# an empty string while an empty unquoted field still reads as null.
+NULL_MARKER = "\u0000"
+
+
 def csv_scan_quoted(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV with a header where a doubled quote is a literal quote."""
+    """Read CSV with a header where a doubled quote is a literal quote.
+
+    An empty unquoted field is null and ``""`` is an empty string.
+    """
     return (
         _reader(spark, schema)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", NULL_MARKER)
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
