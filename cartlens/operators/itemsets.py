@@ -19,7 +19,7 @@ pairs in one place:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.runtime import cut_lineage
@@ -51,10 +51,13 @@ def pair_counts(basket_items: DataFrame, min_orders: int, max_basket: int = 256)
         product_basket_counts(basket_items).where(F.col("orders") >= min_orders).select("product_id")
     )
     kept = basket_items.join(frequent, "product_id", "inner")
-    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("__m"))
-    # The sized basket items feed every branch below; writing them once
-    # computes them once and keeps each branch's lineage short.
-    sized = cut_lineage(kept.join(sizes, "order_id", "inner"), "basket-items")
+    # A basket holds at most one row per catalog product, so counting its rows
+    # in a window over the order is bounded by the catalog.  The sized basket
+    # items feed every branch below; writing them once computes them once and
+    # keeps each branch's lineage short.
+    sized = cut_lineage(
+        kept.withColumn("__m", F.count(F.lit(1)).over(Window.partitionBy("order_id"))), "basket-items"
+    )
     small = sized.where(F.col("__m") <= max_basket).select("order_id", "product_id")
     large = sized.where(F.col("__m") > max_basket)
     light = _pairs_in(small, ["order_id"]).groupBy("product_a", "product_b").agg(
