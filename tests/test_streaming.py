@@ -93,6 +93,20 @@ def test_replayed_batch_replaces_its_own_output(spark, odd, tmp_path):
     assert got == [(1, 6), (2, 7)]
 
 
+def test_snapshot_then_more_batches_gives_current_values(spark, odd, tmp_path):
+    from cartlens.streaming.sinks import compact_keyed_updates
+
+    staged = _split(f"{odd}/order_lines_prior.parquet", str(tmp_path / "staged"), 4)
+    landing, updates, ckpt = str(tmp_path / "landing"), str(tmp_path / "updates"), str(tmp_path / "ckpt")
+    _land(staged[:2], landing)
+    jobs.run_running_aggregate(spark, landing, jobs.product_line_counts, updates, ckpt, 1)
+    assert compact_keyed_updates(spark, updates, ["product_id"], ["total_lines"]) >= 0
+    _land(staged[2:], landing)
+    jobs.run_running_aggregate(spark, landing, jobs.product_line_counts, updates, ckpt, 1)
+    got = read_keyed_updates(spark, updates, ["product_id"], ["total_lines"])
+    assert_same(got, odd, jobs.STREAM_PRODUCT_COUNTS_SQL)
+
+
 def test_watermarked_counts_never_exceed_exact(spark, odd):
     exact = dict(duck(odd).sql(jobs.STREAM_HOURLY_ORDER_COUNTS_SQL).fetchall())
     exact = {k.replace(tzinfo=None): v for k, v in exact.items()}
