@@ -11,6 +11,7 @@ path and row count, read back from the written files.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,18 +44,30 @@ def exercise_outputs(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[
     }
 
 
-def order_analytics_batch(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Write every exercise result under ``out_dir``; one summary row per output."""
+def order_analytics_batch(
+    spark: SparkSession, root: str, out_dir: str, parallel_writes: int = 4
+) -> DataFrame:
+    """Write every exercise result under ``out_dir``; one summary row per output.
+
+    The outputs are independent jobs, so up to ``parallel_writes`` of them are
+    submitted at once and share the cluster instead of running one after another.
+    """
     tables = load_dataset(spark, root, BATCH_TABLES, optional=())
-    summaries = []
-    for name, df in exercise_outputs(spark, tables).items():
-        path = posixpath.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        summaries.append(
-            spark.read.parquet(path)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("output_table"), F.lit(path).alias("path"), "row_count")
-        )
+    outputs = exercise_outputs(spark, tables)
+    paths = {name: posixpath.join(out_dir, name) for name in outputs}
+
+    def write(name: str) -> None:
+        outputs[name].write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        for done in [pool.submit(write, name) for name in outputs]:
+            done.result()
+    summaries = [
+        spark.read.parquet(path)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("output_table"), F.lit(path).alias("path"), "row_count")
+        for name, path in paths.items()
+    ]
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)

@@ -199,3 +199,24 @@ def test_short_and_long_lines_are_field_count_rejects(spark):
     assert got[2][0] == "field_count" and got[3][0] == "field_count"
     assert got[4] == (None, 7, 'a "b", c', None, 3)
     assert got[5][0] == "bad_id" and got[6][0] == "bad_number" and got[7][0] == "unclosed_quote"
+
+
+def test_splitter_matches_character_scan_on_random_lines(spark):
+    import random
+
+    from cartlens.functions.csvtext import quotes_close, split_fields
+
+    rng = random.Random(11)
+    alphabet = ['"', '"', ",", ",", "a", "b", " ", "\\\\", "é"]
+    # Made-up lines mixing quotes, commas, blanks and backslashes.
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14))) for _ in range(400)]
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    got = df.select("line", quotes_close(df.line).alias("ok"), split_fields(df.line).alias("f")).collect()
+    for row in got:
+        try:
+            want = _split(row["line"])
+        except Unclosed:
+            want = None
+        assert row["ok"] == (want is not None), row["line"]
+        if want is not None:
+            assert list(row["f"]) == want, row["line"]

@@ -34,3 +34,14 @@ def test_results_match_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     job, sql = UNORDERED[name]
     assert_same(job(spark, root), root, sql)
+
+
+def test_basket_sizes_sum_to_lines_with_a_product(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cartlens.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "order_lines_prior")
+    total = ex.basket_sizes(lines).agg(F.sum("basket_size")).first()[0]
+    assert total == lines.where(F.col("product_id").isNotNull()).count()
+    assert ex.reorder_labels(lines).count() == lines.count()
