@@ -29,7 +29,7 @@ def exercise_outputs(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[
     aisles, departments = tables["aisles"], tables["departments"]
     lines = tables["order_lines_prior"]
     return {
-        "schema_report": schema_report(spark, tables),
+        "schema_report": schema_report(tables),
         "row_counts": row_counts(tables),
         "dataset_overview": ex.dataset_overview(orders, products, aisles, departments),
         "top_aisles": ex.top_aisles(products, aisles, departments),

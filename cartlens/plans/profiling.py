@@ -44,8 +44,9 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def schema_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+def schema_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column of every table, in stored order, from schemas alone (no rows read)."""
+    spark = next(iter(tables.values())).sparkSession
     rows = [
         (name, i + 1, field.name, field.dataType.simpleString(), bool(field.nullable))
         for name, df in tables.items()
@@ -72,7 +73,7 @@ def dataset_load_profile(spark: SparkSession, root: str) -> DataFrame:
     The train lines are optional: a missing file contributes no rows.
     """
     tables = load_dataset(spark, root, ORDER_TABLES)
-    schema = schema_report(spark, tables)
+    schema = schema_report(tables)
     counts = row_counts(tables)
     return schema.join(counts, "table_name", "inner").select(
         "table_name", "ordinal", "column_name", "data_type", "row_count"
@@ -334,7 +335,7 @@ FROM (SELECT row_number() OVER () AS ordinal, column_name, column_type AS data_t
 
 
 def schema_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return schema_report(spark, load_dataset(spark, root, ALL_TABLES))
+    return schema_report(load_dataset(spark, root, ALL_TABLES))
 
 
 def row_counts_job(spark: SparkSession, root: str) -> DataFrame:
