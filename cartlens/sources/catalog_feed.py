@@ -31,7 +31,7 @@ FEED_FILE_DATE = r"catalog_update_(\d{4}-\d{2}-\d{2})\.csv"
 
 def feed_date(feed_file: Column) -> Column:
     """The date a catalog update file is named after (null if the name has none)."""
-    return F.try_to_date(F.regexp_extract(feed_file, FEED_FILE_DATE, 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(feed_file, FEED_FILE_DATE, 1), "yyyy-MM-dd")
 
 
 def _named(fields: Column, header: Column, name: str) -> Column:
