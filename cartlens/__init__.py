@@ -6,5 +6,3 @@ prune columns, pick join strategies and pre-aggregate before shuffles.  Each
 query also has a ``*_job(spark, root)`` function that reads the tables it needs
 from one folder of ``<table>.parquet`` files and returns the lazy result.
 """
-
-__all__ = ["runtime"]

@@ -7,7 +7,6 @@ the exercises use it, so every block can be checked and timed by itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlens.operators import basic, joins
 from cartlens.plans.exercises import basket_sizes, reorder_labels

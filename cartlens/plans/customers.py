@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.expressions import MICROS_PER_DAY, count_if, is_repeat, ratio
 from cartlens.plans.validation import LINE_COLUMNS
 from cartlens.runtime import cut_lineage
-from cartlens.sources.tables import load_dataset, read_table
+from cartlens.sources.tables import optional_table, read_table
 
 
 def unique_orders(orders: DataFrame) -> DataFrame:
@@ -343,10 +343,6 @@ FROM f GROUP BY ALL
 # --- runners ------------------------------------------------------------------
 
 
-def _train(spark: SparkSession, root: str) -> DataFrame | None:
-    return load_dataset(spark, root, ("order_lines_train",)).get("order_lines_train")
-
-
 def user_order_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return user_order_stats(read_table(spark, root, "grocery_orders"), read_table(spark, root, "order_lines_prior"))
 
@@ -381,11 +377,11 @@ def order_sequence_gaps_job(spark: SparkSession, root: str) -> DataFrame:
 
 def true_repeat_purchases_job(spark: SparkSession, root: str) -> DataFrame:
     return true_repeat_purchases(
-        read_table(spark, root, "grocery_orders"), read_table(spark, root, "order_lines_prior"), _train(spark, root)
+        read_table(spark, root, "grocery_orders"), read_table(spark, root, "order_lines_prior"), optional_table(spark, root, "order_lines_train")
     ).drop("reordered")
 
 
 def reorder_flag_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return reorder_flag_audit(
-        read_table(spark, root, "grocery_orders"), read_table(spark, root, "order_lines_prior"), _train(spark, root)
+        read_table(spark, root, "grocery_orders"), read_table(spark, root, "order_lines_prior"), optional_table(spark, root, "order_lines_train")
     )

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     IntegerType,
-    LongType,
     StringType,
     StructField,
     StructType,

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.runtime import fresh_dir
-from cartlens.sources.tables import read_table
+from cartlens.sources.tables import optional_table, read_table
 
 ORDER_COLUMNS = (
     "order_id",
@@ -238,12 +238,6 @@ FROM checked WHERE reason IS NOT NULL
 """
 
 
-def _train_or_none(spark: SparkSession, root: str) -> DataFrame | None:
-    from cartlens.sources.tables import load_dataset
-
-    return load_dataset(spark, root, ("order_lines_train",)).get("order_lines_train")
-
-
 def orders_validated_job(spark: SparkSession, root: str) -> DataFrame:
     """Write both order tables to a fresh folder and return the clean one."""
     clean, _ = write_validated_orders(
@@ -263,7 +257,7 @@ def orders_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
 def order_lines_validated_job(spark: SparkSession, root: str) -> DataFrame:
     clean, _ = write_validated_lines(
         read_table(spark, root, "order_lines_prior"),
-        _train_or_none(spark, root),
+        optional_table(spark, root, "order_lines_train"),
         read_table(spark, root, "grocery_orders"),
         read_table(spark, root, "products"),
         fresh_dir(spark, "lines-validated"),
@@ -274,7 +268,7 @@ def order_lines_validated_job(spark: SparkSession, root: str) -> DataFrame:
 def order_lines_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     _, quarantine = write_validated_lines(
         read_table(spark, root, "order_lines_prior"),
-        _train_or_none(spark, root),
+        optional_table(spark, root, "order_lines_train"),
         read_table(spark, root, "grocery_orders"),
         read_table(spark, root, "products"),
         fresh_dir(spark, "lines-validated"),

@@ -7,7 +7,7 @@ files).  Reading is lazy: only the columns and rows a query uses are scanned.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,5 +59,6 @@ def load_dataset(
     return out
 
 
-def pick(tables: Mapping[str, DataFrame], names: Iterable[str]) -> list[DataFrame]:
-    return [tables[n] for n in names]
+def optional_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The table if its file exists under ``root``, else None."""
+    return load_dataset(spark, root, (name,), optional=(name,)).get(name)
