@@ -80,10 +80,9 @@ def weighted_pagerank(
     the total weight of j's links; scores sum to 1.  Power iteration starts
     from the walk's own stationary shares W(i) / sum W, which is already close.
     Rounds are chained ``rounds_per_job`` at a time into one job that writes
-    the scores of its last three rounds to the shared work folder (so lineage
+    the scores of its last two rounds to the shared work folder (so lineage
     never grows past one job); iteration stops once no score moved by more than
-    ``tolerance`` of its value in the last round, and otherwise restarts from
-    an Aitken extrapolation of those three rounds.
+    ``tolerance`` of its value in the last round.
 
     The transition table is hash-partitioned by target node once and kept, so
     summing each node's incoming shares needs no shuffle; the score table (one
@@ -128,27 +127,15 @@ def weighted_pagerank(
     )
     done = 0
     while done < max_rounds:
-        rounds = [scores]
-        for _ in range(max(rounds_per_job, 3)):
-            rounds.append(step(rounds[-1]))
-        third, second, last = rounds[-3:]
-        written = cut_lineage(
-            last.join(second.withColumnRenamed("score", "__s2"), "node", "inner").join(
-                third.withColumnRenamed("score", "__s3"), "node", "inner"
-            )
-        )
-        done += len(rounds) - 1
-        moved = written.agg(F.max(F.abs(F.col("score") - F.col("__s2")) / F.col("score"))).first()[0]
+        chained = scores
+        for _ in range(rounds_per_job - 1):
+            chained = step(chained)
+        last = step(chained)
+        written = cut_lineage(last.join(chained.withColumnRenamed("score", "__before"), "node", "inner"))
+        done += rounds_per_job
+        moved = written.agg(F.max(F.abs(F.col("score") - F.col("__before")) / F.col("score"))).first()[0]
+        scores = written.select("node", "score")
         if moved is None or moved < tolerance:
-            scores = written.select("node", "score")
             break
-        # Aitken extrapolation of each score from its last three values, where
-        # they converge monotonically; the next rounds start from there.  Power
-        # iteration converges from any start, so this only changes the speed.
-        d1 = F.col("__s2") - F.col("__s3")
-        d2 = F.col("score") - F.col("__s2")
-        steady = (d1 * d2 > 0) & (F.abs(d2) < F.abs(d1))
-        extrapolated = F.when(steady, F.col("score") - d2 * d2 / (d2 - d1)).otherwise(F.col("score"))
-        scores = written.select("node", F.greatest(extrapolated, F.lit(base)).alias("score"))
     transitions.unpersist()
     return scores
