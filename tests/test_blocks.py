@@ -44,12 +44,14 @@ def test_ranked_blocks_match_sql(spark, request, folder, name):
 
 
 def test_range_bounds_go_up_and_null_falls_last(spark):
+    # Made-up sizes on and around the bounds, and a null.
     df = spark.createDataFrame([(0,), (4,), (5,), (14,), (15,), (None,)], "n int")
     got = spark_rows(basic.label_ranges(df, "n", (5, 15), ("small", "medium", "large"), "c"))
     assert got == [(0, "small"), (4, "small"), (5, "medium"), (14, "medium"), (15, "large"), (None, "large")]
 
 
 def test_flag_labels_null_and_other_values_as_no(spark):
+    # Made-up flags: 1, 0, an odd 2 and a null.
     df = spark.createDataFrame([(1,), (0,), (2,), (None,)], "r int")
     got = [r[1] for r in spark_rows(basic.label_flag(df, "r", 1, "repeat", "first_time", "t"))]
     assert got == ["repeat", "first_time", "first_time", "first_time"]

@@ -85,6 +85,7 @@ def test_replayed_batch_replaces_its_own_output(spark, odd, tmp_path):
     from cartlens.streaming.sinks import keyed_update_sink
 
     sink = keyed_update_sink(str(tmp_path / "updates"))
+    # Made-up keyed rows; batch 1 is delivered twice, as after a failed commit.
     batch = spark.createDataFrame([(1, 5), (2, 7)], "k bigint, v bigint")
     sink(batch, 0)
     sink(spark.createDataFrame([(1, 6)], "k bigint, v bigint"), 1)
