@@ -9,6 +9,8 @@ MLlib's parallel FP-growth; graph algorithms iterate joins over edge tables.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,9 +82,25 @@ FROM p, n, c ca, c cc WHERE ca.product_id = p.a AND cc.product_id = p.c
 
 
 def frequent_itemsets(lines: DataFrame, min_support: float = MIN_ITEMSET_SUPPORT) -> DataFrame:
-    """Every product set held by at least ceil(min_support x N) baskets (FP-growth)."""
-    items = baskets(lines).groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(items)
+    """Every product set held by at least ceil(min_support x N) baskets (FP-growth).
+
+    A set holding an infrequent product is itself infrequent, so baskets are
+    cut down to frequent products before they are gathered into arrays; every
+    basket stays a row (possibly empty), which keeps N the number of baskets.
+    """
+    items = cut_lineage(baskets(lines), "baskets")
+    orders = items.select("order_id").distinct()
+    need = math.ceil(min_support * orders.count())
+    frequent = product_basket_counts(items).where(F.col("orders") >= need).select("product_id")
+    gathered = (
+        items.join(frequent, "product_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.collect_list("product_id").alias("items"))
+    )
+    transactions = orders.join(gathered, "order_id", "left").select(
+        F.coalesce("items", F.array().cast("array<bigint>")).alias("items")
+    )
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(transactions)
     found = model.freqItemsets
     return found.select(
         F.sort_array("items").alias("items"),

@@ -133,3 +133,11 @@ def test_rank_solves_the_linear_system(spark, sf001):
     assert set(got) == set(nodes)
     assert abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[k] - exact[index[k]]) / exact[index[k]] for k in nodes) < 1e-6
+
+
+def test_itemsets_keep_baskets_emptied_by_pruning(spark):
+    # Made-up baskets: 45 orders of product 3 alone, 55 orders of 8 and 9.
+    rows = [(o, 3) for o in range(45)] + [(o, p) for o in range(45, 100) for p in (8, 9)]
+    lines = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    got = {tuple(r[0]): r[2] for r in cp.frequent_itemsets(lines, min_support=0.5).collect()}
+    assert got == {(8,): 55, (9,): 55, (8, 9): 55}
