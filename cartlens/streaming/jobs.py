@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlens.functions.expressions import utc_date, utc_hour_start
 from cartlens.runtime import fresh_dir
@@ -47,12 +47,18 @@ def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(exact_pattern(source))
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a query over all input available now, then return."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    """Run a query over all input available now and return when it is consumed;
+    with ``every`` (for example ``"1 minute"``), start it continuously with that
+    processing-time trigger and return the running query instead."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None
 
 
 # --- ingestion ---------------------------------------------------------------
@@ -63,16 +69,34 @@ def orders_ingest(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["order_id"])
 
 
-def load_orders(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+def load_orders(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Ingest order files into a table keyed by order_id (file sink, exactly once)."""
     stream = orders_ingest(read_stream(spark, source, max_files_per_trigger))
-    run_stream(stream.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
+    return run_stream(
+        stream.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint, every
+    )
 
 
-def load_lines(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+def load_lines(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Append every line of the line files to a table exactly once."""
     stream = read_stream(spark, source, max_files_per_trigger)
-    run_stream(stream.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
+    return run_stream(
+        stream.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint, every
+    )
 
 
 # --- running aggregates ------------------------------------------------------
@@ -108,10 +132,13 @@ def run_running_aggregate(
     updates: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Keep an aggregate current as files land, writing changed rows per batch."""
     aggregated = build(read_stream(spark, source, max_files_per_trigger))
-    run_stream(aggregated.writeStream.outputMode("update").foreachBatch(keyed_update_sink(updates)), checkpoint)
+    return run_stream(
+        aggregated.writeStream.outputMode("update").foreachBatch(keyed_update_sink(updates)), checkpoint, every
+    )
 
 
 def watermarked_hourly_counts(stream: DataFrame, lateness: str = "2 hours") -> DataFrame:

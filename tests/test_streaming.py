@@ -116,3 +116,17 @@ def test_watermarked_counts_never_exceed_exact(spark, odd):
     for start, end, count in got:
         assert (end - start).total_seconds() == 3600
         assert 0 < count <= exact[start]
+
+
+def test_continuous_run_picks_up_files_as_they_land(spark, odd, tmp_path):
+    staged = _split(f"{odd}/order_lines_prior.parquet", str(tmp_path / "staged"), 3)
+    landing, table, ckpt = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    _land(staged[:1], landing)
+    query = jobs.load_lines(spark, landing, table, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+        _land(staged[1:], landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(spark.read.parquet(table), odd, jobs.ORDER_LINES_STREAM_LOAD_SQL)
