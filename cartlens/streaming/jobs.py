@@ -5,8 +5,8 @@ in the checkpoint which files each micro-batch took; with the sinks in
 ``cartlens.streaming.sinks`` a stopped and restarted job neither loses nor
 repeats input.  ``run_stream`` drives a query over everything available now
 (``Trigger.AvailableNow``) and returns when the input is consumed, which is
-how a scheduled job runs; the same queries run continuously with a
-processing-time trigger.
+how a scheduled job runs; given ``every`` it starts the same query with a
+processing-time trigger and leaves it running.
 
 State is kept by Spark's state store in the checkpoint: de-duplication keeps
 the order ids seen, and running counts keep one row per key.  None of it is
