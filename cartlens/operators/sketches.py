@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from cartlens.runtime import cut_lineage
+
 
 def approx_distinct(c: str | Column, lg_k: int = 14) -> Column:
     """Sketch-based distinct count of non-null values (exact for small counts)."""
@@ -70,14 +72,16 @@ def heavy_hitters(df: DataFrame, column: str, support: float, k: int) -> DataFra
 
     Every value at or above the support is returned; the estimate is at most
     ``n / (k + 1)`` below the true count, and nothing below
-    ``support - 1 / (k + 1)`` of the rows is returned.
+    ``support - 1 / (k + 1)`` of the rows is returned.  The merged summary (at
+    most ``k`` rows per partition) is written once; the total ``n`` is read
+    from it as a single number.
     """
-    summary = misra_gries(df, column, k).groupBy("item").agg(F.sum("count").alias("est"))
-    total = summary.where(F.col("item").isNull()).select(F.col("est").alias("__n"), F.lit(1).alias("__k"))
-    # ``total`` is a single row, so broadcasting it is bounded by construction.
-    candidates = summary.where(F.col("item").isNotNull()).withColumn("__k", F.lit(1))
-    joined = candidates.join(F.broadcast(total), "__k", "inner")
-    threshold = F.col("__n") * F.lit(support) - F.col("__n") / F.lit(k + 1)
-    return joined.where(F.col("est") >= threshold).select(
+    summary = cut_lineage(
+        misra_gries(df, column, k).groupBy("item").agg(F.sum("count").alias("est")), "heavy-hitters"
+    )
+    total = summary.where(F.col("item").isNull()).select("est").first()
+    n = (total[0] if total else 0) or 0
+    threshold = n * support - n / (k + 1)
+    return summary.where(F.col("item").isNotNull() & (F.col("est") >= F.lit(threshold))).select(
         F.col("item").alias(column), F.col("est").cast("bigint").alias("est_lines")
     )

@@ -43,18 +43,16 @@ def association_rules(lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> Da
     items = cut_lineage(baskets(lines), "baskets")
     pairs = pair_counts(items, min_orders)
     per_product = product_basket_counts(items)
-    total = items.select("order_id").distinct().agg(F.count(F.lit(1)).alias("__n"))
+    baskets_total = items.select("order_id").distinct().count()
     directed = pairs.select(
         F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "pair_orders"
     ).unionByName(
         pairs.select(F.col("product_b").alias("antecedent"), F.col("product_a").alias("consequent"), "pair_orders")
     )
-    # ``total`` is one row; joining it on a constant key broadcasts one row.
     with_counts = (
         directed.join(per_product.select(F.col("product_id").alias("antecedent"), F.col("orders").alias("__na")), "antecedent")
         .join(per_product.select(F.col("product_id").alias("consequent"), F.col("orders").alias("__nc")), "consequent")
-        .withColumn("__k", F.lit(1))
-        .join(F.broadcast(total.withColumn("__k", F.lit(1))), "__k")
+        .withColumn("__n", F.lit(baskets_total))
     )
     support = F.col("pair_orders") / F.col("__n")
     confidence = F.col("pair_orders") / F.col("__na")
