@@ -108,7 +108,9 @@ def duplicate_rows_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact copies and repeated first-column keys per table.
 
     Rows are grouped by every column (nulls equal), which Spark pre-aggregates
-    on the map side, so even a row stored millions of times shuffles once per task.
+    on the map side, so even a row stored millions of times shuffles once per
+    task.  The two one-row aggregates of each table are stacked and folded per
+    table name, so no join is needed.
     """
     frames = []
     for name, df in tables.items():
@@ -116,6 +118,9 @@ def duplicate_rows_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows = groups.agg(
             F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("row_count"),
             F.count(F.lit(1)).alias("distinct_rows"),
+        ).select(
+            F.lit(name).alias("table_name"), "row_count", "distinct_rows",
+            F.lit(None).cast("bigint").alias("repeated_keys"),
         )
         first = df.columns[0]
         keys = (
@@ -123,19 +128,26 @@ def duplicate_rows_report(tables: Mapping[str, DataFrame]) -> DataFrame:
             .groupBy(first)
             .agg(F.count(F.lit(1)).alias("n"))
             .agg(count_if(F.col("n") >= 2).alias("repeated_keys"))
-        )
-        frames.append(
-            rows.withColumn("table_name", F.lit(name))
-            .join(keys.withColumn("table_name", F.lit(name)), "table_name")
             .select(
-                "table_name",
-                "row_count",
-                "distinct_rows",
-                (F.col("row_count") - F.col("distinct_rows")).alias("extra_copies"),
+                F.lit(name).alias("table_name"),
+                F.lit(None).cast("bigint").alias("row_count"),
+                F.lit(None).cast("bigint").alias("distinct_rows"),
                 "repeated_keys",
             )
         )
-    return _union_all(frames)
+        frames.extend([rows, keys])
+    folded = _union_all(frames).groupBy("table_name").agg(
+        F.max("row_count").alias("row_count"),
+        F.max("distinct_rows").alias("distinct_rows"),
+        F.max("repeated_keys").alias("repeated_keys"),
+    )
+    return folded.select(
+        "table_name",
+        "row_count",
+        "distinct_rows",
+        (F.col("row_count") - F.col("distinct_rows")).alias("extra_copies"),
+        "repeated_keys",
+    )
 
 
 # (child table, child column, parent table, parent column) of every reference.
