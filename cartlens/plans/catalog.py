@@ -164,6 +164,7 @@ def product_catalog_upsert_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_catalog_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every product with the dates it was valid."""
     path = write_catalog_history(
         read_table(spark, root, "products"),
         read_table(spark, root, "catalog_feed_lines"),
@@ -173,6 +174,7 @@ def product_catalog_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lines_with_catalog_as_of_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each line of a known order with the product version valid on its order date."""
     history = product_catalog_history(
         read_table(spark, root, "products"), read_table(spark, root, "catalog_feed_lines")
     )

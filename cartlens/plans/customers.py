@@ -344,22 +344,28 @@ FROM f GROUP BY ALL
 
 
 def user_order_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: orders, prior lines, distinct products, mean basket, mean days between orders,
+    and first and last placement time."""
     return user_order_stats(read_table(spark, root, "grocery_orders"), read_table(spark, root, "order_lines_prior"))
 
 
 def customer_order_count_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Number of customers per number of distinct orders placed."""
     return customer_order_count_histogram(read_table(spark, root, "grocery_orders"))
 
 
 def user_product_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per (customer, product): orders containing it, first and last order number."""
     return user_product_history(read_table(spark, root, "grocery_orders"), read_table(spark, root, "order_lines_prior"))
 
 
 def user_reorder_ratio_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, the share of lines after the first order flagged as repeats."""
     return user_reorder_ratio(read_table(spark, root, "grocery_orders"), read_table(spark, root, "order_lines_prior"))
 
 
 def new_products_in_last_order_job(spark: SparkSession, root: str) -> DataFrame:
+    """For each train order: its products the customer bought before, and new ones."""
     return new_products_in_last_order(
         read_table(spark, root, "grocery_orders"),
         read_table(spark, root, "order_lines_prior"),
@@ -368,20 +374,25 @@ def new_products_in_last_order_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_gap_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Compare each order's stored days since the previous order with the placement times of the
+    customer's previous order."""
     return order_gap_check(read_table(spark, root, "grocery_orders"))
 
 
 def order_sequence_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose order numbers are not exactly 1..n (missing or shared numbers)."""
     return order_sequence_gaps(read_table(spark, root, "grocery_orders"))
 
 
 def true_repeat_purchases_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each line flagged 1 when its customer bought the product in an earlier order."""
     return true_repeat_purchases(
         read_table(spark, root, "grocery_orders"), read_table(spark, root, "order_lines_prior"), optional_table(spark, root, "order_lines_train")
     ).drop("reordered")
 
 
 def reorder_flag_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-tabulation of the stored flag against the flag derived from history."""
     return reorder_flag_audit(
         read_table(spark, root, "grocery_orders"), read_table(spark, root, "order_lines_prior"), optional_table(spark, root, "order_lines_train")
     )

@@ -282,6 +282,7 @@ GROUP BY order_id
 
 
 def dataset_overview_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row of distinct counts; each table is counted on its own, never joined."""
     return dataset_overview(
         read_table(spark, root, "grocery_orders"),
         read_table(spark, root, "products"),
@@ -291,6 +292,7 @@ def dataset_overview_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_aisles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Aisles with the most listed catalog products, per aisle and department name."""
     return top_aisles(
         read_table(spark, root, "products"),
         read_table(spark, root, "aisles"),
@@ -299,6 +301,7 @@ def top_aisles_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """Products on the most prior lines whose order exists."""
     return top_products(
         read_table(spark, root, "grocery_orders"),
         read_table(spark, root, "order_lines_prior"),
@@ -307,20 +310,24 @@ def top_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def avg_orders_per_user_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders over distinct customers; null when there are no customers."""
     return avg_orders_per_user(read_table(spark, root, "grocery_orders"))
 
 
 def peak_order_hours_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hours of day with the most order rows (copies count again)."""
     return peak_order_hours(read_table(spark, root, "grocery_orders"))
 
 
 def top_users_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with the most distinct orders that have prior lines."""
     return top_users(
         read_table(spark, root, "grocery_orders"), read_table(spark, root, "order_lines_prior")
     )
 
 
 def top_departments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Departments with the most prior lines sold, counted per product first."""
     return top_departments(
         read_table(spark, root, "order_lines_prior"),
         read_table(spark, root, "products"),
@@ -329,16 +336,20 @@ def top_departments_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reorder_labels_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every line with 'repeat' where the stored flag is 1, else 'first_time'."""
     return reorder_labels(read_table(spark, root, "order_lines_prior"))
 
 
 def reorder_labels_preview_job(spark: SparkSession, root: str) -> DataFrame:
+    """A deterministic n-row preview of the labelled lines, ordered by every column."""
     return reorder_labels_preview(read_table(spark, root, "order_lines_prior"))
 
 
 def basket_sizes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines with a product per order that has lines (copies count each time)."""
     return basket_sizes(read_table(spark, root, "order_lines_prior"))
 
 
 def basket_size_levels_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's basket size and its class (sizes on a bound go up)."""
     return basket_size_levels(read_table(spark, root, "order_lines_prior"))

@@ -346,30 +346,37 @@ FROM (SELECT row_number() OVER () AS ordinal, column_name, column_type AS data_t
 
 
 def schema_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every column of every table, in stored order, from schemas alone (no rows read)."""
     return schema_report(load_dataset(spark, root, ALL_TABLES))
 
 
 def row_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """(table_name, row_count) per table, copies and all-null rows included."""
     return row_counts(load_dataset(spark, root, ALL_TABLES))
 
 
 def dataset_load_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the order tables from one folder; columns with each table's row count."""
     return dataset_load_profile(spark, root)
 
 
 def null_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and nulls per table and column; one aggregate scan per table."""
     return null_profile(load_dataset(spark, root, ALL_TABLES))
 
 
 def duplicate_rows_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exact copies and repeated first-column keys per table."""
     return duplicate_rows_report(load_dataset(spark, root, ALL_TABLES))
 
 
 def orphan_references_job(spark: SparkSession, root: str) -> DataFrame:
+    """Null and orphan child rows for each reference; always one row per reference."""
     return orphan_references(load_dataset(spark, root, ORDER_TABLES))
 
 
 def unsold_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows whose product never appears on any line."""
     return unsold_products(
         read_table(spark, root, "products"),
         read_table(spark, root, "order_lines_prior"),
@@ -378,6 +385,7 @@ def unsold_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unused_aisles_departments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Aisles and departments that no catalog product points to."""
     return unused_aisles_departments(
         read_table(spark, root, "aisles"),
         read_table(spark, root, "departments"),
@@ -386,8 +394,11 @@ def unused_aisles_departments_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_name_collisions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Names shared by two or more products once case, blank runs and Unicode composition are
+    ignored, with the sorted ids that share each name."""
     return product_name_collisions(read_table(spark, root, "products"))
 
 
 def aisle_department_spread_job(spark: SparkSession, root: str) -> DataFrame:
+    """Aisles whose products sit in two or more departments."""
     return aisle_department_spread(read_table(spark, root, "products"))

@@ -320,6 +320,7 @@ SELECT *, order_count::DOUBLE / sum(order_count) OVER (PARTITION BY order_hour_o
 
 
 def aisle_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prior lines sold per (aisle_id, aisle), through the catalog."""
     return aisle_sales(
         read_table(spark, root, "order_lines_prior"),
         read_table(spark, root, "products"),
@@ -328,6 +329,7 @@ def aisle_sales_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def department_reorder_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of repeat lines per department."""
     return department_reorder_rate(
         read_table(spark, root, "order_lines_prior"),
         read_table(spark, root, "products"),
@@ -336,30 +338,36 @@ def department_reorder_rate_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_reorder_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, repeat lines and their share per product on the lines."""
     return product_reorder_rate(read_table(spark, root, "order_lines_prior"))
 
 
 def top_products_per_department_job(spark: SparkSession, root: str) -> DataFrame:
+    """The k best-selling products of each department (null is a department)."""
     return top_products_per_department(
         read_table(spark, root, "order_lines_prior"), read_table(spark, root, "products")
     )
 
 
 def first_in_cart_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """Products most often put first into the cart, with that share of their lines."""
     return first_in_cart_products(read_table(spark, root, "order_lines_prior"))
 
 
 def cart_position_reorder_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of repeat lines at each cart position."""
     return cart_position_reorder_rate(read_table(spark, root, "order_lines_prior"))
 
 
 def department_aisle_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per (department, aisle) with department subtotals and a grand total."""
     return department_aisle_rollup(
         read_table(spark, root, "order_lines_prior"), read_table(spark, root, "products")
     )
 
 
 def department_hour_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines by department and hour of day, with every subtotal (the full cube)."""
     return department_hour_cube(
         read_table(spark, root, "grocery_orders"),
         read_table(spark, root, "order_lines_prior"),
@@ -368,6 +376,7 @@ def department_hour_cube_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_department_pivot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, a map from department to lines bought there, and their total."""
     return user_department_pivot(
         read_table(spark, root, "grocery_orders"),
         read_table(spark, root, "order_lines_prior"),
@@ -376,10 +385,12 @@ def user_department_pivot_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def basket_size_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Number of orders per basket size."""
     return basket_size_histogram(read_table(spark, root, "order_lines_prior"))
 
 
 def basket_level_share_by_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    """How each hour's orders with prior lines split into basket-size classes."""
     return basket_level_share_by_hour(
         read_table(spark, root, "grocery_orders"), read_table(spark, root, "order_lines_prior")
     )

@@ -117,20 +117,26 @@ FROM (SELECT DISTINCT * FROM grocery_orders) GROUP BY 1
 
 
 def order_hour_dow_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders per (day of week, hour of day), values as stored."""
     return order_hour_dow_counts(read_table(spark, root, "grocery_orders"))
 
 
 def days_since_prior_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders per days-since-previous-order value (null for first orders)."""
     return days_since_prior_histogram(read_table(spark, root, "grocery_orders"))
 
 
 def daily_order_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders and distinct customers per UTC date of placement."""
     return daily_order_counts(read_table(spark, root, "grocery_orders"))
 
 
 def rolling_7day_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per date and over the trailing ``days`` dates, for every date from the first to the
+    last order date (dates without orders included)."""
     return rolling_7day_orders(read_table(spark, root, "grocery_orders"))
 
 
 def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per date of placement: orders, those received over an hour late, worst delay."""
     return late_arrivals(read_table(spark, root, "grocery_orders"))
