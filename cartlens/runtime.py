@@ -15,6 +15,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders handed out by fresh_dir and not removed since.
+_made: set[str] = set()
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for files written by jobs (``spark.checkpoint.dir``)."""
@@ -36,7 +39,9 @@ def work_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the work root for one run of one job."""
-    return posixpath.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    path = posixpath.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    _made.add(path)
+    return path
 
 
 def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
@@ -51,3 +56,12 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     path = fresh_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process got from :func:`fresh_dir`; refuse any other."""
+    if path not in _made:
+        raise ValueError(f"not a folder made by this run: {path}")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _made.discard(path)
