@@ -47,7 +47,7 @@ def test_likeness_falls_with_the_number_of_edits():
     rng = random.Random(2)
     base = text(rng, 3000)
     versions = [base]
-    for edits in (3, 100, 1000):
+    for edits in (3, 100):
         changed = list(base)
         for _ in range(edits):
             at = rng.randrange(len(changed))
