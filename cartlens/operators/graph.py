@@ -136,6 +136,7 @@ def weighted_pagerank(
         moved = written.agg(F.max(F.abs(F.col("score") - F.col("__before")) / F.col("score"))).first()[0]
         scores = written.select("node", "score")
         if moved is None or moved < tolerance:
-            break
+            transitions.unpersist()
+            return scores
     transitions.unpersist()
-    return scores
+    raise RuntimeError(f"scores did not settle in {max_rounds} rounds")

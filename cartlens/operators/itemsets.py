@@ -3,23 +3,14 @@
 A basket is the set of distinct products of one order.  Pair counts follow
 the a-priori rule: a pair found in ``min_orders`` baskets has each product in
 at least that many baskets, so infrequent products are dropped before any
-pair is formed.  Baskets with at most ``max_basket`` frequent products (nearly
-all of them) form their pairs with a self-join on order_id, which is bounded
-by ``max_basket`` squared per order.  Larger baskets never form all their
-pairs in one place:
-
-* the pairs already seen in ordinary baskets are checked against each large
-  basket by joining on (order, product), which is exact as long as fewer than
-  ``min_orders`` baskets are large (a pair seen only in large baskets could
-  not then reach ``min_orders``);
-* otherwise large baskets are cut into blocks of ``max_basket`` products and
-  each pair of blocks is its own join key, so no task holds more than two
-  blocks of one order.
+pair is formed.  Every basket is cut into blocks of about ``block`` products,
+nearly always a single one, and each pair of blocks is a join key of its own,
+so no task holds more than two blocks of one order, however large it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.runtime import cut_lineage
@@ -39,60 +30,16 @@ def product_basket_counts(basket_items: DataFrame) -> DataFrame:
     return basket_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def _pairs_in(items: DataFrame, keys: list[str]) -> DataFrame:
-    a = items.select(*keys, F.col("product_id").alias("product_a"))
-    b = items.select(*keys, F.col("product_id").alias("product_b"))
-    return a.join(b, keys, "inner").where(F.col("product_a") < F.col("product_b"))
-
-
-def pair_counts(basket_items: DataFrame, min_orders: int, max_basket: int = 256) -> DataFrame:
+def pair_counts(basket_items: DataFrame, min_orders: int, block: int = 256) -> DataFrame:
     """(product_a, product_b, pair_orders) for pairs in at least ``min_orders`` baskets."""
-    frequent = (
-        product_basket_counts(basket_items).where(F.col("orders") >= min_orders).select("product_id")
-    )
-    kept = basket_items.join(frequent, "product_id", "inner")
-    # A basket holds at most one row per catalog product, so counting its rows
-    # in a window over the order is bounded by the catalog.  The sized basket
-    # items feed every branch below; writing them once computes them once and
-    # keeps each branch's lineage short.
-    sized = cut_lineage(
-        kept.withColumn("__m", F.count(F.lit(1)).over(Window.partitionBy("order_id"))), "basket-items"
-    )
-    small = sized.where(F.col("__m") <= max_basket).select("order_id", "product_id")
-    large = sized.where(F.col("__m") > max_basket)
-    light = _pairs_in(small, ["order_id"]).groupBy("product_a", "product_b").agg(
-        F.count(F.lit(1)).alias("light")
-    )
-    large_baskets = large.select("order_id").distinct().count()
-    if large_baskets == 0:
-        return light.where(F.col("light") >= min_orders).select(
-            "product_a", "product_b", F.col("light").alias("pair_orders")
-        )
-
-    light = cut_lineage(light, "basket-pairs")
-    # Large baskets' contribution to the pairs seen in ordinary baskets.
-    large_items = large.select("order_id", "product_id")
-    via_a = light.select("product_a", "product_b").join(
-        large_items.withColumnRenamed("product_id", "product_a"), "product_a", "inner"
-    )
-    checked = via_a.join(
-        large_items.withColumnRenamed("product_id", "product_b"), ["order_id", "product_b"], "inner"
-    ).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("heavy"))
-    known = light.join(checked, ["product_a", "product_b"], "left").select(
-        "product_a",
-        "product_b",
-        (F.col("light") + F.coalesce("heavy", F.lit(0))).alias("pair_orders"),
-    )
-    if large_baskets < min_orders:
-        # A pair seen only in large baskets is in fewer than ``min_orders`` of them.
-        return known.where(F.col("pair_orders") >= min_orders)
-
-    # Pairs seen only in large baskets, formed block by block: item x of block
-    # i meets item y of block j (i <= j) under the key (order, i, j) only, so no
-    # task holds more than two blocks of one basket.
-    blocked = large.withColumn("__nb", F.ceil(F.col("__m") / F.lit(max_basket)).cast("int")).withColumn(
+    frequent = product_basket_counts(basket_items).where(F.col("orders") >= min_orders).select("product_id")
+    # Both the basket sizes and the pairs read these items; writing them computes them once.
+    items = cut_lineage(basket_items.join(frequent, "product_id", "inner"), "basket-items")
+    blocks = items.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("__nb"))
+    blocked = items.join(blocks, "order_id").withColumn(
         "__blk", F.pmod(F.xxhash64("product_id"), F.col("__nb")).cast("int")
     )
+    # Item x of block i meets item y of block j (i <= j) under the key (order, i, j) only.
     low = blocked.select(
         "order_id",
         F.col("__blk").alias("__lo"),
@@ -108,10 +55,9 @@ def pair_counts(basket_items: DataFrame, min_orders: int, max_basket: int = 256)
     met = low.join(high, ["order_id", "__lo", "__hi"], "inner").where(
         (F.col("__lo") < F.col("__hi")) | (F.col("__x") < F.col("__y"))
     )
-    heavy_only = (
+    return (
         met.select(F.least("__x", "__y").alias("product_a"), F.greatest("__x", "__y").alias("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("pair_orders"))
-        .join(light.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti")
+        .where(F.col("pair_orders") >= min_orders)
     )
-    return known.unionByName(heavy_only).where(F.col("pair_orders") >= min_orders)

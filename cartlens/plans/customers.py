@@ -4,18 +4,17 @@ Orders are reduced to one row per order_id first (re-sent copies are exact
 duplicates).  Lines are joined to orders once, on order_id; everything per
 customer is then an aggregation with map-side pre-aggregation.  Derived repeat
 flags compare each line with the first order number of its (customer, product)
-pair, computed as an aggregate and joined back on that composite key, so no
-window ever has to hold all of one customer's lines in one task.
+pair, a window over that composite key, so no task has to hold all of one
+customer's lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.expressions import MICROS_PER_DAY, count_if, is_repeat, ratio
 from cartlens.plans.validation import LINE_COLUMNS
-from cartlens.runtime import cut_lineage
 from cartlens.sources.tables import optional_table, read_table
 
 
@@ -43,14 +42,16 @@ def user_order_stats(orders: DataFrame, lines: DataFrame) -> DataFrame:
         lines.where(F.col("product_id").isNotNull())
         .select("order_id", "product_id")
         .join(per_order.select("order_id", "user_id"), "order_id", "inner")
+        .groupBy("user_id", "product_id")
+        .agg(F.count(F.lit(1)).alias("__lines"))
         .groupBy("user_id")
-        .agg(
-            F.count(F.lit(1)).alias("prior_lines"),
-            F.count_distinct("product_id").alias("distinct_products"),
-            F.count_distinct("order_id").alias("orders_with_lines"),
-        )
+        .agg(F.sum("__lines").alias("prior_lines"), F.count(F.lit(1)).alias("distinct_products"))
+    )
+    filled = lines.where(F.col("product_id").isNotNull()).select("order_id").distinct()
+    baskets = per_order.join(filled, "order_id", "left_semi").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("orders_with_lines")
     )
-    joined = order_side.join(line_side, "user_id", "left")
+    joined = order_side.join(line_side, "user_id", "left").join(baskets, "user_id", "left")
     return joined.select(
         "user_id",
         "total_orders",
@@ -290,14 +291,11 @@ def _history_lines(orders: DataFrame, prior: DataFrame, train: DataFrame | None)
 def true_repeat_purchases(orders: DataFrame, prior: DataFrame, train: DataFrame | None) -> DataFrame:
     """Each line flagged 1 when its customer bought the product in an earlier order.
 
-    The customer's lines are written once to the work folder: both the first
-    order number per (customer, product) and the flag read them, and the flag
-    joins back on that composite key, where adaptive execution can split a hot
-    pair instead of one window task holding it.
+    The first order comes from a window over one product of one customer, which
+    holds a line per order at most, so a single shuffle does.
     """
-    lines = cut_lineage(_history_lines(orders, prior, train), "history-lines")
-    first = lines.groupBy("user_id", "product_id").agg(F.min("order_number").alias("__first"))
-    flagged = lines.join(first, ["user_id", "product_id"], "inner")
+    pair = Window.partitionBy("user_id", "product_id")
+    flagged = _history_lines(orders, prior, train).withColumn("__first", F.min("order_number").over(pair))
     return flagged.select(
         "line_set",
         "order_id",

@@ -34,7 +34,10 @@ def csv_scan_quoted_job(spark: SparkSession, root: str) -> DataFrame:
     path = write_csv(
         read_table(spark, root, "products"), posixpath.join(fresh_dir(spark, "csv"), "products")
     )
-    return typed_products(csv_scan_quoted(spark, path))
+    inferred = csv_scan_quoted(spark, path, multi_line=True).schema
+    # Names that all look like numbers must keep their leading zeros.
+    columns = ", ".join(f"{f.name} {'string' if f.name == 'product_name' else f.dataType.simpleString()}" for f in inferred)
+    return typed_products(csv_scan_quoted(spark, path, columns, multi_line=True))
 
 
 CSV_SCAN_QUOTED_SQL = "SELECT product_id, product_name, aisle_id, department_id FROM products"

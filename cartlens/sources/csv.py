@@ -7,7 +7,7 @@ Two escape conventions are in use for the same kind of file:
   so such a field is split at its comma and later fields shift.
 * ``csv_scan_quoted`` reads with the doubled-quote convention (``escape='"'``):
   ``""`` inside a quoted field is one literal quote and a backslash is an
-  ordinary character.  Quoted fields may span lines.
+  ordinary character.  Quoted fields may span lines if asked for.
 
 Both infer column types from the data unless a schema is given; with a schema
 the header must name the same columns (``enforceSchema=False``), so a file
@@ -16,8 +16,14 @@ whose columns are in another order fails instead of binding by position.
 
 from __future__ import annotations
 
+import posixpath
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from cartlens.sources.tables import OPTIONAL_TABLES, table_path
 
 
 def _reader(spark: SparkSession, schema: StructType | str | None):
@@ -38,17 +44,21 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
 NULL_MARKER = "\u0000"
 
 
-def csv_scan_quoted(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def csv_scan_quoted(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read CSV with a header where a doubled quote is a literal quote.
 
-    An empty unquoted field is null and ``""`` is an empty string.
+    An empty unquoted field is null and ``""`` is an empty string.  Large files
+    are read by several tasks; ``multi_line`` accepts line breaks inside quoted
+    fields, at the price of one task per file.
     """
     return (
         _reader(spark, schema)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", NULL_MARKER)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -70,6 +80,57 @@ def write_csv(df: DataFrame, path: str, doubled_quotes: bool = True) -> str:
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         )
     writer.csv(path)
     return path
+
+
+# File name and columns of each table in a folder of CSV files.
+LINE_COLUMNS = "order_id bigint, product_id bigint, add_to_cart_order int, reordered int"
+CSV_FILES = {
+    "grocery_orders": (
+        "orders.csv",
+        "order_id bigint, user_id bigint, eval_set string, order_number int, order_dow int, order_hour_of_day int, "
+        "days_since_prior_order double, placed_at timestamp, received_at timestamp",
+    ),
+    "products": ("products.csv", "product_id bigint, product_name string, aisle_id int, department_id int"),
+    "aisles": ("aisles.csv", "aisle_id int, aisle string"),
+    "departments": ("departments.csv", "department_id int, department string"),
+    "order_lines_prior": ("order_products__prior.csv", LINE_COLUMNS),
+    "order_lines_train": ("order_products__train.csv", LINE_COLUMNS),
+}
+
+
+def load_csv_dataset(spark: SparkSession, folder: str, multi_line: bool = False) -> dict[str, DataFrame]:
+    """The order tables from a folder of CSV files with headers, typed.
+
+    Columns may come in any order; one that a file lacks is null, and further
+    ones are left out.  Without the file of train lines that table is missing
+    from the result.
+    """
+    tables = {}
+    for name, (file, columns) in CSV_FILES.items():
+        path = posixpath.join(folder, file)
+        wanted = StructType.fromDDL(columns)
+        try:
+            header = spark.read.option("header", True).csv(path).columns
+        except AnalysisException as missing:
+            if name in OPTIONAL_TABLES and missing.getCondition() == "PATH_NOT_FOUND":
+                continue
+            raise
+        types = {field.name: field.dataType for field in wanted}
+        stored = StructType([StructField(column, types.get(column, StringType())) for column in header])
+        table = csv_scan_quoted(spark, path, stored, multi_line)
+        tables[name] = table.select(
+            *[(F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType)).alias(f.name) for f in wanted]
+        )
+    return tables
+
+
+def import_csv_dataset(spark: SparkSession, folder: str, root: str, multi_line: bool = False) -> list[str]:
+    """Store the tables of a CSV folder as Parquet under ``root``, where every job reads them; returns their names."""
+    tables = load_csv_dataset(spark, folder, multi_line)
+    for name, table in tables.items():
+        table.write.parquet(table_path(root, name))
+    return list(tables)

@@ -69,6 +69,27 @@ def orders_ingest(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["order_id"])
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def _append_to_table(
+    stream: DataFrame, table: str, checkpoint: str, every: str | None
+) -> StreamingQuery | None:
+    """Append a stream through the file sink, which skips batch numbers that the table already has.
+
+    A new checkpoint would number its batches from 0 again and lose them, so a
+    table is only continued with the checkpoint that began it.
+    """
+    spark = stream.sparkSession
+    if _exists(spark, posixpath.join(table, "_spark_metadata")) and not _exists(spark, posixpath.join(checkpoint, "metadata")):
+        raise ValueError(f"{table} was begun with another checkpoint than {checkpoint}; use that one or a new table")
+    return run_stream(
+        stream.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint, every
+    )
+
+
 def load_orders(
     spark: SparkSession,
     source: str,
@@ -79,9 +100,7 @@ def load_orders(
 ) -> StreamingQuery | None:
     """Ingest order files into a table keyed by order_id (file sink, exactly once)."""
     stream = orders_ingest(read_stream(spark, source, max_files_per_trigger))
-    return run_stream(
-        stream.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint, every
-    )
+    return _append_to_table(stream, table, checkpoint, every)
 
 
 def load_lines(
@@ -93,10 +112,7 @@ def load_lines(
     every: str | None = None,
 ) -> StreamingQuery | None:
     """Append every line of the line files to a table exactly once."""
-    stream = read_stream(spark, source, max_files_per_trigger)
-    return run_stream(
-        stream.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint, every
-    )
+    return _append_to_table(read_stream(spark, source, max_files_per_trigger), table, checkpoint, every)
 
 
 # --- running aggregates ------------------------------------------------------

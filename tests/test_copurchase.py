@@ -49,7 +49,7 @@ def test_pair_counts_with_large_baskets(spark, large_baskets):
             rows.append((order, p))
             baskets[order].add(p)
     items = spark.createDataFrame(rows, "order_id bigint, product_id bigint").distinct()
-    got = {(r[0], r[1]): r[2] for r in pair_counts(items, min_orders=3, max_basket=5).collect()}
+    got = {(r[0], r[1]): r[2] for r in pair_counts(items, min_orders=3, block=5).collect()}
     assert got == _brute_pairs(baskets, 3)
 
 

@@ -40,5 +40,5 @@ def test_doubled_quote_round_trip_keeps_every_character(spark, tmp_path):
     rows = [(i, n, i % 3 or None, 5) for i, n in enumerate(names)]
     df = spark.createDataFrame(rows, "product_id bigint, product_name string, aisle_id int, department_id int")
     path = write_csv(df, str(tmp_path / "products"))
-    back = typed_products(csv_scan_quoted(spark, path))
+    back = typed_products(csv_scan_quoted(spark, path, multi_line=True))
     assert sorted(spark_rows(back), key=repr) == sorted(spark_rows(df), key=repr)
