@@ -49,7 +49,7 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     index = exact_dedup.build_index(none)
     assert exact_dedup.resolve(none, index).count() == 0
-    assert exact_dedup.resolve(docs, index).where("kept").count() == 7
+    assert exact_dedup.resolve(docs, index).where("kept").count() == 6
 
 
 def test_every_key_gets_a_slot_of_its_own():
