@@ -1,12 +1,15 @@
 """Language-model scores of documents by stupid backoff, computed with joins.
 
-A corpus gives two count tables, of words and of word pairs.  The words of a
-document are exploded with their predecessors and joined to the counts: a pair
-that the corpus has often enough scores its share of its first word's
-occurrences, any other the second word's share of the corpus, times a penalty.
-A document's score is the mean logarithm over its words.
+A corpus gives a count table of word pairs, and by summing it one of words.  From
+them every distinct pair gets its score once: a pair that the corpus has often
+enough scores its share of its first word's occurrences, any other the second
+word's share of the corpus, times a penalty.  The exploded pairs of the documents
+are joined to these scores, and a document's score is the mean logarithm over its
+words.
 
-Words travel as 64-bit hashes.  Spark adds up counts before shuffling them.
+Few pairs make up most of a text.  The most frequent ones, a bounded number, are
+broadcast, so that only the rare ones are shuffled and no frequent pair makes a
+heavy task.  Words travel as 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -16,25 +19,72 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.runtime import cut_lineage
 from cartlens.sources.tables import read_table
 
 BACKOFF = 0.4
 # Pairs seen once say nothing beyond the document that has them.
 LEAST_PAIR_COUNT = 2
+# At most so many of the most frequent pairs are broadcast, with 16 bytes each before hashing.
+BROADCAST_PAIRS = 1_000_000
 
 
 def word_pairs(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``id``, ``before``, ``word``) for every word: hashes of its predecessor (null at the start) and of itself.
+    """(``id``, ``before``, ``word``) for every word: hashes of its predecessor and of itself.
 
-    Words are lower-cased and separated by white space.
+    Words are lower-cased and separated by white space.  The first word follows the empty word.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
-    listed = docs.select(F.col(id).alias("id"), F.transform(words, lambda w: F.xxhash64(w)).alias("words")).where("size(words) > 0")
-    placed = listed.select("id", "words", F.posexplode("words").alias("at", "word"))
-    return placed.select("id", F.when(F.col("at") > 0, F.get("words", F.col("at") - 1)).alias("before"), "word")
+    words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
+    hashed = F.transform(words, lambda w: F.xxhash64(w))
+    listed = docs.select(F.col(id).alias("id"), F.concat(F.array(F.xxhash64(F.lit(""))), hashed).alias("words"))
+    placed = listed.select("id", "words", F.posexplode("words").alias("at", "word")).where("at > 0")
+    return placed.select("id", F.get("words", F.col("at") - 1).alias("before"), "word")
 
 
-def backoff_scores(docs: DataFrame, corpus: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def pair_counts(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(``before``, ``word``, ``n``) for every distinct pair of ``word_pairs``."""
+    return word_pairs(docs, id, text).groupBy("before", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def pair_scores(asked: DataFrame, corpus: DataFrame) -> DataFrame:
+    """(``pair``, ``n``, ``log``) for every pair of ``asked``, scored by ``corpus``; both come from ``pair_counts``.
+
+    ``pair`` is a hash of both words and ``n`` the count in ``asked``.
+    """
+    words = cut_lineage(corpus.groupBy("word").agg(F.sum("n").alias("word_n")), "words")
+    total = words.agg(F.sum("word_n")).first()[0] or 1
+    found = asked if asked is corpus else asked.join(corpus.withColumnRenamed("n", "pair_n"), ["before", "word"], "left")
+    pair_n = F.col("n" if asked is corpus else "pair_n")
+    found = found.join(words, "word", "left").join(words.toDF("before", "before_n"), "before", "left")
+    alone = F.log(F.coalesce("word_n", F.lit(1)) / total)
+    log = (
+        F.when(F.col("before") == F.xxhash64(F.lit("")), alone)
+        .when(pair_n >= LEAST_PAIR_COUNT, F.log(pair_n / F.col("before_n")))
+        .otherwise(math.log(BACKOFF) + alone)
+    )
+    return found.select(F.xxhash64("before", "word").alias("pair"), "n", log.alias("log"))
+
+
+def _level(n: str):
+    """Counts in steps of about a fifth, so that there are only a few hundred levels."""
+    return F.floor(4 * F.log2(n))
+
+
+def frequent_level(scores: DataFrame, most: int) -> int:
+    """The lowest level from which upwards ``scores`` has at most ``most`` pairs."""
+    sizes = scores.groupBy(_level("n").alias("level")).count().orderBy(F.desc("level")).collect()
+    lowest, pairs = 1 << 10, 0
+    for level, count in sizes:
+        pairs += count
+        if pairs > most:
+            break
+        lowest = level
+    return lowest
+
+
+def backoff_scores(
+    docs: DataFrame, corpus: DataFrame, id: str = "doc_id", text: str = "text", broadcast_pairs: int = BROADCAST_PAIRS
+) -> DataFrame:
     """(``id``, ``words``, ``score``) for every row of ``docs``, under the counts of ``corpus``.
 
     ``score`` is the mean natural logarithm of the words' backoff scores: 0 at
@@ -42,24 +92,14 @@ def backoff_scores(docs: DataFrame, corpus: DataFrame, id: str = "doc_id", text:
     seen once.  Rows of one id are scored as one document; other columns are
     ignored.
     """
-    counted = word_pairs(corpus, id, text)
-    words = counted.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    total = words.agg(F.sum("n")).first()[0] or 1
-    pairs = counted.where("before is not null").groupBy("before", "word").agg(F.count(F.lit(1)).alias("pair_n"))
-    pairs = pairs.where(F.col("pair_n") >= LEAST_PAIR_COUNT)
-    found = word_pairs(docs, id, text).join(pairs, ["before", "word"], "left")
-    # A known pair is divided by its first word's count; otherwise the second word's count is the score.
-    known = F.col("pair_n").isNotNull()
-    needed = found.select(
-        "id",
-        known.alias("known"),
-        F.when(known, F.col("before")).otherwise(F.col("word")).alias("word"),
-        F.when(known, F.log("pair_n")).when(F.col("before").isNull(), -math.log(total)).otherwise(
-            math.log(BACKOFF) - math.log(total)
-        ).alias("part"),
-    )
-    count = F.log(F.coalesce("n", F.lit(1)))
-    scored = needed.join(words, "word", "left").select("id", (F.col("part") + F.when(F.col("known"), -count).otherwise(count)).alias("log"))
+    known = cut_lineage(pair_counts(corpus, id, text), "pairs")
+    asked = known if docs is corpus else cut_lineage(pair_counts(docs, id, text), "pairs")
+    scores = cut_lineage(pair_scores(asked, known), "pair-scores")
+    is_frequent = _level("n") >= frequent_level(scores, broadcast_pairs)
+    frequent = F.broadcast(scores.where(is_frequent).select("pair", "log"))
+    rare = scores.where(~is_frequent).select("pair", "log")
+    pairs = word_pairs(docs, id, text).select("id", F.xxhash64("before", "word").alias("pair"))
+    scored = pairs.join(frequent, "pair").unionByName(pairs.join(frequent, "pair", "left_anti").join(rare, "pair"))
     sums = scored.groupBy("id").agg(F.count(F.lit(1)).alias("words"), F.avg("log").alias("score"))
     empty = F.coalesce("words", F.lit(0)).alias("words")
     ids = docs.select(F.col(id).alias("id"))
@@ -70,5 +110,5 @@ def backoff_scores(docs: DataFrame, corpus: DataFrame, id: str = "doc_id", text:
 
 def language_scores_job(spark: SparkSession, root: str) -> DataFrame:
     """A language-model score for every document, under the counts of all documents."""
-    docs = read_table(spark, root, "documents")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
     return backoff_scores(docs, docs)

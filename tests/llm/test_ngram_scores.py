@@ -24,16 +24,25 @@ def plain_scores(texts, corpus):
     return scores
 
 
-def test_scores_match_the_definition(spark):
+@pytest.mark.parametrize("broadcast_pairs", [0, 4, 1000])
+def test_scores_match_the_definition(spark, broadcast_pairs):
     corpus = ["the cat sat on the mat", "The cat ran", "a dog  sat on\nthe mat", None, "", "x " * 3000]
     texts = ["the cat sat", "a bird", "The", None, "  ", "on the mat on the mat", "x " * 5000]
     frame = lambda rows: spark.createDataFrame([(k, t, "z") for k, t in enumerate(rows)], "doc_id long, text string, word string")
-    found = {r["doc_id"]: r for r in ngram_scores.backoff_scores(frame(texts), frame(corpus)).collect()}
+    found = {r["doc_id"]: r for r in ngram_scores.backoff_scores(frame(texts), frame(corpus), broadcast_pairs=broadcast_pairs).collect()}
     for k, (count, score) in enumerate(plain_scores(texts, corpus)):
         assert found[k]["words"] == count
         assert found[k]["score"] == (None if score is None else pytest.approx(score))
 
 
+def test_a_corpus_scores_itself(spark):
+    texts = ["the cat sat", "the cat ran", None, "ran"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in ngram_scores.backoff_scores(docs, docs).collect()}
+    for k, (_, score) in enumerate(plain_scores(texts, texts)):
+        assert found[k] == (None if score is None else pytest.approx(score))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     one = spark.createDataFrame([(1, "a b"), (None, "a b")], "doc_id long, text string")
