@@ -72,7 +72,6 @@ def weighted_pagerank(
     tolerance: float = 1e-8,
     max_rounds: int = 1000,
     rounds_per_job: int = 5,
-    broadcast_nodes: int = 2_000_000,
 ) -> DataFrame:
     """(node, score) of damped random-walk ranking on an undirected weighted graph.
 
@@ -85,9 +84,8 @@ def weighted_pagerank(
     ``tolerance`` of its value in the last round.
 
     The transition table is hash-partitioned by target node once and kept, so
-    summing each node's incoming shares needs no shuffle; the score table (one
-    row per node) is broadcast to it when the counted number of nodes is at most
-    ``broadcast_nodes``, and joined by a shuffle otherwise.
+    summing each node's incoming shares needs no shuffle when Spark finds the
+    score table (one row per node) small enough to broadcast.
     """
     arcs = edges.select("src", "dst", "weight").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
@@ -108,13 +106,12 @@ def weighted_pagerank(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     base = (1.0 - damping) / n
-    small = n <= broadcast_nodes
 
     def step(scores: DataFrame) -> DataFrame:
         sources = scores.withColumnRenamed("node", "src")
         # Every node has a link, so every node receives a share.
         return (
-            transitions.join(F.broadcast(sources) if small else sources, "src", "inner")
+            transitions.join(sources, "src", "inner")
             .groupBy(F.col("dst").alias("node"))
             .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("score"))
         )

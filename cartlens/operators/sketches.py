@@ -6,21 +6,15 @@ their low-cardinality modes they keep the hashed values themselves, so small
 counts come out exact; large ones have a relative standard error of about
 ``1.04 / sqrt(2 ** lg_k)``.
 
-Heavy hitters use the Misra-Gries summary: each partition keeps at most ``k``
-counters, and summing the per-partition summaries undercounts any value by at
-most ``n / (k + 1)`` for ``n`` rows in all.  Only the summaries are shuffled.
+Heavy hitters use Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from cartlens.runtime import cut_lineage
 
 
 def approx_distinct(c: str | Column, lg_k: int = 14) -> Column:
@@ -28,60 +22,20 @@ def approx_distinct(c: str | Column, lg_k: int = 14) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
 
 
-_SUMMARY = StructType([StructField("item", LongType()), StructField("count", LongType())])
-
-
-def _shrink(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest from all."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Per-partition Misra-Gries counters of ``column``'s non-null values.
-
-    Returns rows (item, count), at most ``k`` per partition, plus one row per
-    partition with a null item carrying that partition's number of values.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            seen += len(values)
-            counts = counts.add(values.astype("int64").value_counts(), fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _shrink(counts, k)
-        counts = _shrink(counts, k)
-        yield pd.DataFrame(
-            {
-                "item": pd.array(list(counts.index.astype("int64")) + [None], dtype="Int64"),
-                "count": pd.array(list(counts.values.astype("int64")) + [seen], dtype="Int64"),
-            }
-        )
-
-    return df.select(column).mapInPandas(summarise, _SUMMARY)
+def heavy_hitters(df: DataFrame, column: str, support: float, tracked: int) -> DataFrame:
+    """Values holding at least ``support`` of the non-null values, with estimated counts.
 
-
-def heavy_hitters(df: DataFrame, column: str, support: float, k: int) -> DataFrame:
-    """Values holding at least ``support`` of the non-null values, with estimates.
-
-    Every value at or above the support is returned; the estimate is at most
-    ``n / (k + 1)`` below the true count, and nothing below
-    ``support - 1 / (k + 1)`` of the rows is returned.  The merged summary (at
-    most ``k`` rows per partition) is written once; the total ``n`` is read
-    from it as a single number.
+    The sketch tracks ``tracked`` values per task.  An estimate is off by at most
+    ``3.5 / tracked`` of all values, so every value that far above the support is
+    returned and none that far below it; values within that margin of the support
+    are returned too.
     """
-    summary = cut_lineage(
-        misra_gries(df, column, k).groupBy("item").agg(F.sum("count").alias("est")), "heavy-hitters"
-    )
-    total = summary.where(F.col("item").isNull()).select("est").first()
-    n = (total[0] if total else 0) or 0
-    threshold = n * support - n / (k + 1)
-    return summary.where(F.col("item").isNotNull() & (F.col("est") >= F.lit(threshold))).select(
-        F.col("item").alias(column), F.col("est").cast("bigint").alias("est_lines")
+    margin = 3.5 / tracked
+    least = support - margin
+    most_found = math.ceil(1 / (least - margin))
+    values = df.select(F.col(column).alias("value")).where("value is not null")
+    top = values.agg(F.expr(f"approx_top_k(value, {most_found}, {tracked})").alias("top"), F.count("value").alias("n"))
+    found = top.select("n", F.explode("top").alias("top"))
+    return found.where(F.col("top.count") >= least * F.col("n")).select(
+        F.col("top.item").alias(column), F.col("top.count").alias("est_lines")
     )

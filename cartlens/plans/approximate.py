@@ -1,7 +1,7 @@
 """Approximate answers for dashboards over very long histories.
 
 Quantiles use Spark's Greenwald-Khanna ``percentile_approx``; distinct counts
-use mergeable HyperLogLog sketches; heavy hitters use Misra-Gries counters.
+use mergeable HyperLogLog sketches; heavy hitters use a frequent-items sketch.
 Each is a partial aggregate whose per-task state is bounded, so a customer,
 day or product holding a large share of the rows costs no more memory than
 any other.
@@ -44,9 +44,9 @@ def approx_users_per_product(orders: DataFrame, lines: DataFrame, lg_k: int = 12
     return joined.groupBy("product_id").agg(approx_distinct("user_id", lg_k).alias("distinct_users"))
 
 
-def approx_heavy_hitter_products(lines: DataFrame, support: float = 0.01, counters: int = 2000) -> DataFrame:
+def approx_heavy_hitter_products(lines: DataFrame, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Products on at least ``support`` of the prior lines, with estimated line counts."""
-    return heavy_hitters(lines, "product_id", support, counters)
+    return heavy_hitters(lines, "product_id", support, tracked)
 
 
 def approx_dataset_overview(

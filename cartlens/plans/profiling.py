@@ -162,19 +162,23 @@ REFERENCES = (
 
 
 def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Null and orphan child rows for each reference; always one row per reference."""
+    """Null and orphan child rows for each reference; always one row per reference.
+
+    Child rows are counted per value before the join, so a value on very many rows is one row there.
+    """
     frames = []
     for child, column, parent, key in REFERENCES:
         parent_keys = (
             tables[parent].select(F.col(key).alias("__v")).where(F.col("__v").isNotNull()).distinct()
         ).withColumn("__found", F.lit(True))
-        probe = tables[child].select(F.col(column).alias("__v")).join(parent_keys, "__v", "left")
+        values = tables[child].groupBy(F.col(column).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+        probe = values.join(parent_keys, "__v", "left")
         orphan = F.col("__v").isNotNull() & F.col("__found").isNull()
         frames.append(
             probe.agg(
-                count_if(F.col("__v").isNull()).alias("null_rows"),
-                count_if(orphan).alias("orphan_rows"),
-                F.count_distinct(F.when(orphan, F.col("__v"))).alias("orphan_values"),
+                F.coalesce(F.sum(F.when(F.col("__v").isNull(), F.col("__n"))), F.lit(0)).alias("null_rows"),
+                F.coalesce(F.sum(F.when(orphan, F.col("__n"))), F.lit(0)).alias("orphan_rows"),
+                count_if(orphan).alias("orphan_values"),
             ).select(
                 F.lit(child).alias("child_table"),
                 F.lit(column).alias("child_column"),
@@ -371,7 +375,10 @@ def duplicate_rows_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_references_job(spark: SparkSession, root: str) -> DataFrame:
-    """Null and orphan child rows for each reference; always one row per reference."""
+    """Null and orphan child rows for each reference; always one row per reference.
+
+    Child rows are counted per value before the join, so a value on very many rows is one row there.
+    """
     return orphan_references(load_dataset(spark, root, ORDER_TABLES))
 
 

@@ -166,15 +166,25 @@ GROUP BY add_to_cart_order
 """
 
 
+def _with_zero_row(counts: DataFrame) -> DataFrame:
+    """``counts`` and a row of 0 lines without keys, so that its grand total exists even without lines.
+
+    All other groups have lines, so those of 0 lines are to be left out afterwards.
+    """
+    keys = [F.lit(None).cast(f.dataType).alias(f.name) for f in counts.schema if f.name != "lines"]
+    return counts.unionByName(counts.sparkSession.range(1).select(*keys, F.lit(0).cast("bigint").alias("lines")))
+
+
 def department_aisle_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines per (department, aisle) with department subtotals and a grand total."""
+    """Lines per (department, aisle) with department subtotals and a grand total, 0 without lines."""
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
     joined = per_product.join(
         products.select("product_id", "department_id", "aisle_id"), "product_id", "inner"
     )
-    rolled = joined.rollup("department_id", "aisle_id").agg(
+    counts = _with_zero_row(joined.select("department_id", "aisle_id", "lines"))
+    rolled = counts.rollup("department_id", "aisle_id").agg(
         F.sum("lines").alias("total_lines"), F.grouping_id().alias("__g")
-    )
+    ).where("total_lines > 0 or __g = 3")
     level = (
         F.when(F.col("__g") == 0, F.lit("aisle"))
         .when(F.col("__g") == 1, F.lit("department"))
@@ -207,11 +217,12 @@ def department_hour_cube(orders: DataFrame, lines: DataFrame, products: DataFram
     )
     order_hours = orders.dropDuplicates(["order_id"]).select("order_id", "order_hour_of_day")
     joined = per_order_department.join(order_hours, "order_id", "inner")
-    cubed = joined.cube("department_id", "order_hour_of_day").agg(
+    counts = _with_zero_row(joined.select("department_id", "order_hour_of_day", "lines"))
+    cubed = counts.cube("department_id", "order_hour_of_day").agg(
         F.sum("lines").cast("bigint").alias("total_lines"),
         F.grouping("department_id").alias("__gd"),
         F.grouping("order_hour_of_day").alias("__gh"),
-    )
+    ).where("total_lines > 0 or __gd + __gh = 2")
     return cubed.select(
         "department_id",
         "order_hour_of_day",

@@ -50,3 +50,12 @@ def test_ranked_analytics_match_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     job, sql = RANKED[name]
     assert_same(job(spark, root), root, sql, ordered=True)
+
+
+def test_grand_totals_without_lines(spark, sf0001):
+    orders, lines, products = (
+        spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("grocery_orders", "order_lines_prior", "products")
+    )
+    none = lines.limit(0)
+    assert [tuple(r) for r in sa.department_aisle_rollup(none, products).collect()] == [("all", None, None, 0)]
+    assert [tuple(r) for r in sa.department_hour_cube(orders, none, products).collect()] == [(None, None, True, True, 0)]

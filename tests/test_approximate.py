@@ -51,12 +51,21 @@ def test_heavy_hitters_bounds(spark, request, folder):
 
 def test_heavy_hitters_on_many_small_partitions(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/order_lines_prior.parquet").repartition(37)
-    got = dict(ap.approx_heavy_hitter_products(lines, counters=50).collect())
+    got = dict(ap.approx_heavy_hitter_products(lines, tracked=1000).collect())
     exact = dict(duck(sf001).sql(
         "SELECT product_id, count(*) FROM order_lines_prior WHERE product_id IS NOT NULL GROUP BY 1").fetchall())
     total = sum(exact.values())
     assert {p for p, c in exact.items() if c >= 0.01 * total} <= set(got)
-    assert all(exact[p] - total / 51 <= got[p] <= exact[p] for p in got)
+    assert all(abs(got[p] - exact[p]) <= 0.0035 * total for p in got)
+
+
+def test_heavy_hitters_among_far_more_products_than_are_tracked(spark):
+    # Made-up lines: products 1 to 5 have 4 % each, and 160,000 others one line each.
+    lines = spark.range(200_000).selectExpr("if(id % 5 = 0, 1 + (id div 5) % 5, 1000 + id) as product_id").repartition(16)
+    got = dict(ap.approx_heavy_hitter_products(lines).collect())
+    assert set(got) == {1, 2, 3, 4, 5}
+    assert all(abs(n - 8000) <= 200 for n in got.values())
+    assert ap.approx_heavy_hitter_products(lines.limit(0)).count() == 0
 
 
 def _within(got, exact, tol):
