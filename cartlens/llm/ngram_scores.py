@@ -1,21 +1,29 @@
 """Language-model scores of documents by stupid backoff, computed with joins.
 
-A corpus gives a count table of word pairs, and by summing it one of words.  From
-them every distinct pair gets its score once: a pair that the corpus has often
-enough scores its share of its first word's occurrences, any other the second
-word's share of the corpus, times a penalty.  The exploded pairs of the documents
-are joined to these scores, and a document's score is the mean logarithm over its
+A word that follows another one often enough in the corpus scores that pair's
+share of the first word's occurrences; any other scores the word's own share of
+the corpus, times a penalty.  A document's score is the mean logarithm over its
 words.
 
-Few pairs make up most of a text.  The most frequent ones, a bounded number, are
-broadcast, so that only the rare ones are shuffled and no frequent pair makes a
-heavy task.  Words travel as 64-bit hashes.
+The corpus gives one table of n-grams, partitioned by their hashes, with what each
+adds to the logarithm of a text that has it.  Words and pairs that occur once add
+nothing to what every word starts from, so the table leaves them out.  The
+exploded n-grams of the documents are joined to it and summed per document.
+
+Few n-grams make up most of a text.  The most frequent ones, a bounded number, are
+sent to all tasks and summed where the text is read, so that only the rare ones
+are shuffled and no frequent one makes a heavy task.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,46 +31,77 @@ from cartlens.runtime import cut_lineage
 from cartlens.sources.tables import read_table
 
 BACKOFF = 0.4
-# Pairs seen once say nothing beyond the document that has them.
-LEAST_PAIR_COUNT = 2
-# At most so many of the most frequent pairs are broadcast, with 16 bytes each before hashing.
-BROADCAST_PAIRS = 1_000_000
+# N-grams seen once say nothing beyond the document that has them.
+LEAST_COUNT = 2
+# At most so many of the most frequent n-grams are sent to all tasks, with 16 bytes each.
+BROADCAST_GRAMS = 1_000_000
 
 
-def word_pairs(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``id``, ``before``, ``word``) for every word: hashes of its predecessor and of itself.
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of the words of all ``texts``, and the number of the text that each is from.
 
-    Words are lower-cased and separated by white space.  The first word follows the empty word.
+    Words are lower-cased and separated by white space; a null text has none.
     """
-    words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
-    listed = docs.select(F.col(id).alias("id"), F.concat(F.array(F.xxhash64(F.lit(""))), hashed).alias("words"))
-    placed = listed.select("id", "words", F.posexplode("words").alias("at", "word")).where("at > 0")
-    return placed.select("id", F.get("words", F.col("at") - 1).alias("before"), "word")
+    lists = pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.large_string())))
+    words, owner = lists.flatten(), pc.list_parent_indices(lists)
+    filled = pc.not_equal(words, "")
+    words, owner = words.filter(filled).dictionary_encode(), owner.filter(filled)
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words.dictionary.to_pylist()], dtype=np.uint64)
+    return hashes[words.indices.to_numpy()].view(np.int64), owner.to_numpy()
+
+
+def pair_hashes(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each pair of word hashes; order matters."""
+    mixed = before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
+
+
+def word_counts(corpus: DataFrame, text: str = "text") -> DataFrame:
+    """(``word``, ``n``) for every distinct word, as its hash."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, n = np.unique(hashed_words(batch.column(0))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["word", "n"])
 
+    return corpus.select(text).mapInArrow(words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-def pair_counts(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``before``, ``word``, ``n``) for every distinct pair of ``word_pairs``."""
-    return word_pairs(docs, id, text).groupBy("before", "word").agg(F.count(F.lit(1)).alias("n"))
 
+def pair_counts(corpus: DataFrame, text: str = "text") -> DataFrame:
+    """(``before``, ``word``, ``n``) for every distinct pair of neighbouring words, as their hashes."""
 
-def pair_scores(asked: DataFrame, corpus: DataFrame) -> DataFrame:
-    """(``pair``, ``n``, ``log``) for every pair of ``asked``, scored by ``corpus``; both come from ``pair_counts``.
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, owner = hashed_words(batch.column(0))
+            same = owner[1:] == owner[:-1]
+            columns = [pa.array(words[:-1][same]), pa.array(words[1:][same])]
+            yield pa.RecordBatch.from_arrays(columns, names=["before", "word"])
 
-    ``pair`` is a hash of both words and ``n`` the count in ``asked``.
+    found = corpus.select(text).mapInArrow(pairs, "before long, word long")
+    return found.groupBy("before", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def gram_scores(corpus: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
+    """(``gram``, ``n``, ``log``) for every word and pair that the corpus has more than once, and its number of words.
+
+    Every word starts from the logarithm of a word seen once, with the penalty.  ``log``
+    is what a word adds to that, or what a pair adds to its second word.
     """
-    words = cut_lineage(corpus.groupBy("word").agg(F.sum("n").alias("word_n")), "words")
-    total = words.agg(F.sum("word_n")).first()[0] or 1
-    found = asked if asked is corpus else asked.join(corpus.withColumnRenamed("n", "pair_n"), ["before", "word"], "left")
-    pair_n = F.col("n" if asked is corpus else "pair_n")
-    found = found.join(words, "word", "left").join(words.toDF("before", "before_n"), "before", "left")
-    alone = F.log(F.coalesce("word_n", F.lit(1)) / total)
-    log = (
-        F.when(F.col("before") == F.xxhash64(F.lit("")), alone)
-        .when(pair_n >= LEAST_PAIR_COUNT, F.log(pair_n / F.col("before_n")))
-        .otherwise(math.log(BACKOFF) + alone)
-    )
-    return found.select(F.xxhash64("before", "word").alias("pair"), "n", log.alias("log"))
+    every = cut_lineage(word_counts(corpus, text), "words")
+    total = every.agg(F.sum("n")).first()[0] or 1
+    words = every.where(F.col("n") >= LEAST_COUNT)
+    pairs = pair_counts(corpus, text).where(F.col("n") >= LEAST_COUNT)
+    pairs = pairs.join(words.toDF("word", "word_n"), "word").join(words.toDF("before", "before_n"), "before")
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gram = pair_hashes(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(gram), *batch.columns[2:]], names=["gram", "n", "log"])
+
+    gain = F.log(F.col("n") / F.col("before_n")) - F.log(BACKOFF * F.col("word_n") / total)
+    scored = pairs.select("before", "word", "n", gain.alias("log")).mapInArrow(hashed, "gram long, n long, log double")
+    return cut_lineage(words.select(F.col("word").alias("gram"), "n", F.log("n").alias("log")).unionByName(scored), "grams"), total
 
 
 def _level(n: str):
@@ -71,41 +110,69 @@ def _level(n: str):
 
 
 def frequent_level(scores: DataFrame, most: int) -> int:
-    """The lowest level from which upwards ``scores`` has at most ``most`` pairs."""
+    """The lowest level from which upwards ``scores`` has at most ``most`` n-grams."""
     sizes = scores.groupBy(_level("n").alias("level")).count().orderBy(F.desc("level")).collect()
-    lowest, pairs = 1 << 10, 0
+    lowest, grams = 1 << 10, 0
     for level, count in sizes:
-        pairs += count
-        if pairs > most:
+        grams += count
+        if grams > most:
             break
         lowest = level
     return lowest
 
 
 def backoff_scores(
-    docs: DataFrame, corpus: DataFrame, id: str = "doc_id", text: str = "text", broadcast_pairs: int = BROADCAST_PAIRS
+    docs: DataFrame, corpus: DataFrame, id: str = "doc_id", text: str = "text", broadcast_grams: int = BROADCAST_GRAMS
 ) -> DataFrame:
-    """(``id``, ``words``, ``score``) for every row of ``docs``, under the counts of ``corpus``.
+    """(``id``, ``words``, ``score``) for every distinct id of ``docs``, under the counts of ``corpus``.
 
     ``score`` is the mean natural logarithm of the words' backoff scores: 0 at
     best, null for a text without words.  Words that the corpus lacks count as
-    seen once.  Rows of one id are scored as one document; other columns are
+    seen once.  The texts of one id are scored together; other columns are
     ignored.
     """
-    known = cut_lineage(pair_counts(corpus, id, text), "pairs")
-    asked = known if docs is corpus else cut_lineage(pair_counts(docs, id, text), "pairs")
-    scores = cut_lineage(pair_scores(asked, known), "pair-scores")
-    is_frequent = _level("n") >= frequent_level(scores, broadcast_pairs)
-    frequent = F.broadcast(scores.where(is_frequent).select("pair", "log"))
-    rare = scores.where(~is_frequent).select("pair", "log")
-    pairs = word_pairs(docs, id, text).select("id", F.xxhash64("before", "word").alias("pair"))
-    scored = pairs.join(frequent, "pair").unionByName(pairs.join(frequent, "pair", "left_anti").join(rare, "pair"))
-    sums = scored.groupBy("id").agg(F.count(F.lit(1)).alias("words"), F.avg("log").alias("score"))
-    empty = F.coalesce("words", F.lit(0)).alias("words")
-    ids = docs.select(F.col(id).alias("id"))
-    return ids.join(sums.withColumnRenamed("id", "scored"), F.col("id").eqNullSafe(F.col("scored")), "left").select(
-        F.col("id").alias(id), empty, "score"
+    scores, total = gram_scores(corpus, text)
+    is_frequent = _level("n") >= frequent_level(scores, broadcast_grams)
+    frequent = scores.where(is_frequent).select("gram", "log").toArrow().sort_by("gram")
+    sent = docs.sparkSession.sparkContext.broadcast([frequent[k].to_numpy() for k in ("gram", "log")])
+    start = math.log(BACKOFF / total)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per text with its words and the sum that is known here, then one per rare n-gram."""
+        known, logs = sent.value
+        for batch in batches:
+            words, owner = hashed_words(batch.column(1))
+            same = owner[1:] == owner[:-1]
+            gram = np.concatenate([words, pair_hashes(words[:-1][same], words[1:][same])])
+            of = np.concatenate([owner, owner[1:][same]])
+            at = np.minimum(np.searchsorted(known, gram), max(len(known) - 1, 0))
+            found = known[at] == gram if len(known) else np.zeros(len(gram), dtype=bool)
+            count = np.bincount(owner, minlength=batch.num_rows)
+            # The first word has none before it, so it bears no penalty.
+            log = count * start - (count > 0) * math.log(BACKOFF)
+            log += np.bincount(of[found], weights=logs[at[found]], minlength=batch.num_rows)
+            rare, rare_of = gram[~found], of[~found]
+            texts, none = np.arange(batch.num_rows), np.zeros(len(rare), dtype=np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(np.concatenate([texts, rare_of]))),
+                    # Rows of texts match no n-gram; any number spreads them over the tasks.
+                    pa.array(np.concatenate([texts, rare])),
+                    pa.array(np.concatenate([np.ones(len(texts), dtype=bool), none.astype(bool)])),
+                    pa.array(np.concatenate([count, none])),
+                    pa.array(np.concatenate([log, none.astype(float)])),
+                ],
+                names=["id", "gram", "is_text", "words", "sum"],
+            )
+
+    kind = docs.schema[id].dataType.simpleString()
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(
+        look_up, f"id {kind}, gram long, is_text boolean, words long, sum double"
     )
+    rare = scores.where(~is_frequent).select(F.col("gram").alias("key"), "log")
+    joined = rows.join(rare, (F.col("gram") == F.col("key")) & ~F.col("is_text"), "left")
+    sums = joined.groupBy("id").agg(F.sum("words").alias("words"), F.sum(F.col("sum") + F.coalesce("log", F.lit(0.0))).alias("sum"))
+    return sums.select(F.col("id").alias(id), "words", F.when(F.col("words") > 0, F.col("sum") / F.col("words")).alias("score"))
 
 
 def language_scores_job(spark: SparkSession, root: str) -> DataFrame:

@@ -18,18 +18,18 @@ def plain_scores(texts, corpus):
         ws = (text or "").lower().split()
         logs = [math.log((words[w] or 1) / total) for w in ws[:1]]
         for a, b in zip(ws, ws[1:]):
-            known = pairs[a, b] >= ngram_scores.LEAST_PAIR_COUNT
+            known = pairs[a, b] >= ngram_scores.LEAST_COUNT
             logs.append(math.log(pairs[a, b] / words[a] if known else ngram_scores.BACKOFF * (words[b] or 1) / total))
         scores.append((len(ws), sum(logs) / len(logs) if logs else None))
     return scores
 
 
-@pytest.mark.parametrize("broadcast_pairs", [0, 4, 1000])
-def test_scores_match_the_definition(spark, broadcast_pairs):
+@pytest.mark.parametrize("broadcast_grams", [0, 4, 1000])
+def test_scores_match_the_definition(spark, broadcast_grams):
     corpus = ["the cat sat on the mat", "The cat ran", "a dog  sat on\nthe mat", None, "", "x " * 3000]
     texts = ["the cat sat", "a bird", "The", None, "  ", "on the mat on the mat", "x " * 5000]
     frame = lambda rows: spark.createDataFrame([(k, t, "z") for k, t in enumerate(rows)], "doc_id long, text string, word string")
-    found = {r["doc_id"]: r for r in ngram_scores.backoff_scores(frame(texts), frame(corpus), broadcast_pairs=broadcast_pairs).collect()}
+    found = {r["doc_id"]: r for r in ngram_scores.backoff_scores(frame(texts), frame(corpus), broadcast_grams=broadcast_grams).collect()}
     for k, (count, score) in enumerate(plain_scores(texts, corpus)):
         assert found[k]["words"] == count
         assert found[k]["score"] == (None if score is None else pytest.approx(score))
