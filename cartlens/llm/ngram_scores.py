@@ -34,7 +34,16 @@ BACKOFF = 0.4
 # N-grams seen once say nothing beyond the document that has them.
 LEAST_COUNT = 2
 # At most so many of the most frequent n-grams are sent to all tasks, with 16 bytes each.
-BROADCAST_GRAMS = 1_000_000
+BROADCAST_GRAMS = 2_000_000
+# Texts that a task holds as words at a time.
+TEXTS_AT_ONCE = 4096
+
+
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, ``TEXTS_AT_ONCE`` at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +55,8 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, owner = lists.flatten(), pc.list_parent_indices(lists)
     filled = pc.not_equal(words, "")
     words, owner = words.filter(filled).dictionary_encode(), owner.filter(filled)
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words.dictionary.to_pylist()], dtype=np.uint64)
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
     return hashes[words.indices.to_numpy()].view(np.int64), owner.to_numpy()
 
 
@@ -61,7 +71,7 @@ def word_counts(corpus: DataFrame, text: str = "text") -> DataFrame:
     """(``word``, ``n``) for every distinct word, as its hash."""
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             found, n = np.unique(hashed_words(batch.column(0))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["word", "n"])
 
@@ -72,11 +82,12 @@ def pair_counts(corpus: DataFrame, text: str = "text") -> DataFrame:
     """(``before``, ``word``, ``n``) for every distinct pair of neighbouring words, as their hashes."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             words, owner = hashed_words(batch.column(0))
             same = owner[1:] == owner[:-1]
-            columns = [pa.array(words[:-1][same]), pa.array(words[1:][same])]
-            yield pa.RecordBatch.from_arrays(columns, names=["before", "word"])
+            before, word = words[:-1][same], words[1:][same]
+            order = np.argsort(before)  # equal neighbours make the shuffled rows compress better
+            yield pa.RecordBatch.from_arrays([pa.array(before[order]), pa.array(word[order])], names=["before", "word"])
 
     found = corpus.select(text).mapInArrow(pairs, "before long, word long")
     return found.groupBy("before", "word").agg(F.count(F.lit(1)).alias("n"))
@@ -133,45 +144,43 @@ def backoff_scores(
     """
     scores, total = gram_scores(corpus, text)
     is_frequent = _level("n") >= frequent_level(scores, broadcast_grams)
-    frequent = scores.where(is_frequent).select("gram", "log").toArrow().sort_by("gram")
+    frequent = scores.where(is_frequent).select("gram", "log").toArrow()
     sent = docs.sparkSession.sparkContext.broadcast([frequent[k].to_numpy() for k in ("gram", "log")])
     start = math.log(BACKOFF / total)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per text with its words and the sum that is known here, then one per rare n-gram."""
-        known, logs = sent.value
-        for batch in batches:
+        known, logs = map(pa.array, sent.value)
+        for batch in parts(batches):
             words, owner = hashed_words(batch.column(1))
             same = owner[1:] == owner[:-1]
-            gram = np.concatenate([words, pair_hashes(words[:-1][same], words[1:][same])])
+            gram = pa.array(np.concatenate([words, pair_hashes(words[:-1][same], words[1:][same])]))
             of = np.concatenate([owner, owner[1:][same]])
-            at = np.minimum(np.searchsorted(known, gram), max(len(known) - 1, 0))
-            found = known[at] == gram if len(known) else np.zeros(len(gram), dtype=bool)
+            log = logs.take(pc.index_in(gram, known))
+            rare = log.is_null()
             count = np.bincount(owner, minlength=batch.num_rows)
             # The first word has none before it, so it bears no penalty.
-            log = count * start - (count > 0) * math.log(BACKOFF)
-            log += np.bincount(of[found], weights=logs[at[found]], minlength=batch.num_rows)
-            rare, rare_of = gram[~found], of[~found]
-            texts, none = np.arange(batch.num_rows), np.zeros(len(rare), dtype=np.int64)
+            total = count * start - (count > 0) * math.log(BACKOFF)
+            total += np.bincount(of, weights=log.fill_null(0.0).to_numpy(), minlength=batch.num_rows)
+            texts, gram, of = pa.array(np.arange(batch.num_rows)), gram.filter(rare), pa.array(of).filter(rare)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).take(pa.array(np.concatenate([texts, rare_of]))),
-                    # Rows of texts match no n-gram; any number spreads them over the tasks.
-                    pa.array(np.concatenate([texts, rare])),
-                    pa.array(np.concatenate([np.ones(len(texts), dtype=bool), none.astype(bool)])),
-                    pa.array(np.concatenate([count, none])),
-                    pa.array(np.concatenate([log, none.astype(float)])),
+                    batch.column(0).take(pa.concat_arrays([texts, of.cast(pa.int64())])),
+                    # A text's own row matches no n-gram; any number spreads these rows over the tasks.
+                    pa.concat_arrays([texts, gram]),
+                    pa.concat_arrays([pa.array(count), pa.nulls(len(gram), pa.int64())]),
+                    pa.concat_arrays([pa.array(total), pa.nulls(len(gram), pa.float64())]),
                 ],
-                names=["id", "gram", "is_text", "words", "sum"],
+                names=["id", "gram", "words", "sum"],
             )
 
     kind = docs.schema[id].dataType.simpleString()
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(
-        look_up, f"id {kind}, gram long, is_text boolean, words long, sum double"
+        look_up, f"id {kind}, gram long, words long, sum double"
     )
     rare = scores.where(~is_frequent).select(F.col("gram").alias("key"), "log")
-    joined = rows.join(rare, (F.col("gram") == F.col("key")) & ~F.col("is_text"), "left")
-    sums = joined.groupBy("id").agg(F.sum("words").alias("words"), F.sum(F.col("sum") + F.coalesce("log", F.lit(0.0))).alias("sum"))
+    joined = rows.join(rare, (F.col("gram") == F.col("key")) & F.col("words").isNull(), "left")
+    sums = joined.groupBy("id").agg(F.sum("words").alias("words"), F.sum(F.coalesce("sum", "log")).alias("sum"))
     return sums.select(F.col("id").alias(id), "words", F.when(F.col("words") > 0, F.col("sum") / F.col("words")).alias("score"))
 
 
