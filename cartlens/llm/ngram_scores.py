@@ -34,16 +34,17 @@ BACKOFF = 0.4
 # N-grams seen once say nothing beyond the document that has them.
 LEAST_COUNT = 2
 # At most so many of the most frequent n-grams are sent to all tasks, with 16 bytes each.
-BROADCAST_GRAMS = 2_000_000
-# Texts that a task holds as words at a time.
-TEXTS_AT_ONCE = 4096
+BROADCAST_GRAMS = 1_000_000
+# Texts that a task holds as words at a time, when it counts and when it scores, which takes more memory.
+COUNTED_AT_ONCE = 4096
+SCORED_AT_ONCE = 1024
 
 
-def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches``, ``TEXTS_AT_ONCE`` at a time."""
+def parts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most ``most`` at a time."""
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            yield batch.slice(at, TEXTS_AT_ONCE)
+        for at in range(0, batch.num_rows, most):
+            yield batch.slice(at, most)
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +72,7 @@ def word_counts(corpus: DataFrame, text: str = "text") -> DataFrame:
     """(``word``, ``n``) for every distinct word, as its hash."""
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches):
+        for batch in parts(batches, COUNTED_AT_ONCE):
             found, n = np.unique(hashed_words(batch.column(0))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["word", "n"])
 
@@ -82,7 +83,7 @@ def pair_counts(corpus: DataFrame, text: str = "text") -> DataFrame:
     """(``before``, ``word``, ``n``) for every distinct pair of neighbouring words, as their hashes."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches):
+        for batch in parts(batches, COUNTED_AT_ONCE):
             words, owner = hashed_words(batch.column(0))
             same = owner[1:] == owner[:-1]
             before, word = words[:-1][same], words[1:][same]
@@ -151,7 +152,7 @@ def backoff_scores(
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per text with its words and the sum that is known here, then one per rare n-gram."""
         known, logs = map(pa.array, sent.value)
-        for batch in parts(batches):
+        for batch in parts(batches, SCORED_AT_ONCE):
             words, owner = hashed_words(batch.column(1))
             same = owner[1:] == owner[:-1]
             gram = pa.array(np.concatenate([words, pair_hashes(words[:-1][same], words[1:][same])]))
