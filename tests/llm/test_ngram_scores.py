@@ -48,3 +48,12 @@ def test_empty_tables(spark):
     one = spark.createDataFrame([(1, "a b"), (None, "a b")], "doc_id long, text string")
     assert ngram_scores.backoff_scores(none, one).count() == 0
     assert ngram_scores.backoff_scores(one, none).count() == 2
+
+
+def test_texts_of_one_id_are_scored_together(spark):
+    texts = ["the cat sat", "the cat", None]
+    docs = spark.createDataFrame([(7, t) for t in texts], "doc_id long, text string")
+    (row,) = ngram_scores.backoff_scores(docs, docs).collect()
+    plain = [(n, s) for n, s in plain_scores(texts, texts) if n]
+    assert row["words"] == 5
+    assert row["score"] == pytest.approx(sum(n * s for n, s in plain) / 5)
