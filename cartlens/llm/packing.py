@@ -158,7 +158,8 @@ def pack_documents(
 
     Columns: ``id``, ``piece``, ``start``, ``length``, ``ids_crc32``,
     ``sequence_id`` and ``offset``; the pieces of a sequence follow each other
-    without gaps from offset 0.  Repeated rows are packed as often as they
+    without gaps from offset 0.  Sequence ids ascend in the order of ``docs``, by
+    the piece at offset 0.  Repeated rows are packed as often as they
     come; other columns of ``docs`` are ignored; an empty table gives no rows.
     """
     pieces = cut_lineage(token_pieces(docs, vocabulary, id, text, capacity), "pieces")

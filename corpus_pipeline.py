@@ -42,8 +42,11 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The places of all documents' pieces in sequences of 1024 tokens."""
-    return pack_documents(docs, default_vocabulary())
+    """The places of all documents' pieces in sequences of 1024 tokens; in order of their ids, these mix the sources evenly.
+
+    Stored documents may be read in any order, so they are put in mixed order here.
+    """
+    return pack_documents(in_mixed_order(docs), default_vocabulary())
 
 
 STAGES = [
