@@ -18,11 +18,11 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartlens.functions.expressions import utc_date, utc_hour_start
+from cartlens.functions.expressions import MICROS_PER_HOUR, count_if, utc_date, utc_hour_start
 from cartlens.runtime import fresh_dir
 from cartlens.sources.tables import table_path
 from cartlens.streaming.sinks import keyed_update_sink, read_keyed_updates
@@ -115,6 +115,30 @@ def load_lines(
     return _append_to_table(read_stream(spark, source, max_files_per_trigger), table, checkpoint, every)
 
 
+def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every line with the customer, number and time of its order, once both have arrived.
+
+    Either may come first, by any time, so the join keeps lines and orders in its
+    state for good; re-sent copies of an order add nothing.
+    """
+    known = orders_ingest(orders).select("order_id", "user_id", "order_number", "placed_at")
+    return lines.join(known, "order_id").select(*lines.columns, "user_id", "order_number", "placed_at")
+
+
+def load_lines_with_orders(
+    spark: SparkSession,
+    lines_source: str,
+    orders_source: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Append every line whose order is known to a table exactly once, as line and order files arrive."""
+    lines, orders = (read_stream(spark, s, max_files_per_trigger) for s in (lines_source, orders_source))
+    return _append_to_table(lines_with_orders(lines, orders), table, checkpoint, every)
+
+
 # --- running aggregates ------------------------------------------------------
 
 
@@ -172,6 +196,56 @@ def watermarked_hourly_counts(stream: DataFrame, lateness: str = "2 hours") -> D
     )
 
 
+# --- hours that close --------------------------------------------------------
+
+
+def _closing(allowance_hours: int) -> Column:
+    """When the hour ``window_start`` closes, in microseconds."""
+    return F.unix_micros("window_start") + (1 + allowance_hours) * MICROS_PER_HOUR
+
+
+def on_time_hourly_counts(stream: DataFrame, allowance_hours: int = 24) -> DataFrame:
+    """Per hour of placement, the orders received before the hour closed, and the last receipt of any.
+
+    An order's own time of receipt decides, so neither the order of files nor how
+    they are batched matters.
+    """
+    hour = utc_hour_start("placed_at").alias("window_start")
+    received = orders_ingest(stream).select(hour, "received_at")
+    on_time = F.unix_micros("received_at") <= _closing(allowance_hours)
+    return received.groupBy("window_start").agg(
+        count_if(on_time).alias("order_count"), F.max("received_at").alias("last_received_at")
+    )
+
+
+def deliver_closed_hours(spark: SparkSession, updates: str, table: str, allowance_hours: int = 24) -> None:
+    """Add the hours that have closed since the last delivery to ``table``.
+
+    ``updates`` holds the running counts of :func:`on_time_hourly_counts`.  The latest
+    receipt of any order tells the time.  Running again without new input repeats the
+    last delivery in place.
+    """
+    upto = spark.read.parquet(posixpath.join(updates, "updates")).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return
+    hours = read_keyed_updates(spark, updates, ["window_start"], ["order_count", "last_received_at"])
+    now = hours.agg(F.max(F.unix_micros("last_received_at"))).first()[0]
+    closed = hours.where((F.col("order_count") > 0) & (_closing(allowance_hours) <= now)).drop("last_received_at")
+    if _exists(spark, table):
+        earlier = spark.read.parquet(table).where(F.col("delivery") < upto)
+        closed = closed.join(earlier, ["window_start", "order_count"], "left_anti")
+    closed.write.mode("overwrite").parquet(posixpath.join(table, f"delivery={upto}"))
+
+
+def read_closed_hours(spark: SparkSession, table: str) -> DataFrame:
+    """(``window_start``, ``order_count``) of every delivered hour.
+
+    An hour is delivered again only if files received before its end were handed over
+    after it had closed; the later count is the right one.
+    """
+    return spark.read.parquet(table).groupBy("window_start").agg(F.max_by("order_count", "delivery").alias("order_count"))
+
+
 # --- runners over one folder of tables ---------------------------------------
 
 
@@ -229,8 +303,41 @@ def stream_watermarked_hourly_counts_job(spark: SparkSession, root: str) -> Data
     return spark.read.parquet(table)
 
 
+def stream_lines_with_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """All prior lines of known orders with their orders' fields, joined as streams."""
+    table, checkpoint = _paths(spark, "joined-stream")
+    sources = (table_path(root, name) for name in ("order_lines_prior", "grocery_orders"))
+    load_lines_with_orders(spark, *sources, table, checkpoint)
+    return spark.read.parquet(table)
+
+
+def stream_closed_hourly_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per hour of placement, for the hours that closed a day after their end."""
+    updates, checkpoint = _paths(spark, "closing-stream")
+    run_running_aggregate(spark, table_path(root, "grocery_orders"), on_time_hourly_counts, updates, checkpoint)
+    table = fresh_dir(spark, "closed-hours")
+    deliver_closed_hours(spark, updates, table)
+    return read_closed_hours(spark, table)
+
+
 # --- the same results as batch SQL over the whole input ---------------------
 
+STREAM_LINES_WITH_ORDERS_SQL = """
+SELECT l.*, o.user_id, o.order_number, o.placed_at
+FROM order_lines_prior l JOIN (SELECT DISTINCT * FROM grocery_orders) o ON l.order_id = o.order_id
+"""
+
+STREAM_CLOSED_HOURLY_COUNTS_SQL = """
+WITH placed AS (
+  SELECT DISTINCT order_id, epoch_us(received_at) AS received,
+         CAST(floor(epoch_us(placed_at) / 3600000000) AS BIGINT) * 3600000000 AS hour
+  FROM grocery_orders)
+SELECT make_timestamp(hour) AS window_start, count(*) AS order_count
+FROM placed
+WHERE received <= hour + 25 * 3600000000 AND hour + 25 * 3600000000 <= (SELECT max(received) FROM placed)
+GROUP BY hour
+"""
+
 ORDERS_STREAM_LOAD_SQL = "SELECT DISTINCT * FROM grocery_orders"
 
 ORDER_LINES_STREAM_LOAD_SQL = "SELECT * FROM order_lines_prior"

@@ -17,6 +17,8 @@ CASES = {
     "stream_daily_active_customers": (jobs.stream_daily_active_customers_job, jobs.STREAM_DAILY_ACTIVE_CUSTOMERS_SQL),
     "stream_product_counts": (jobs.stream_product_counts_job, jobs.STREAM_PRODUCT_COUNTS_SQL),
     "stream_basket_sizes": (jobs.stream_basket_sizes_job, jobs.STREAM_BASKET_SIZES_SQL),
+    "stream_lines_with_orders": (jobs.stream_lines_with_orders_job, jobs.STREAM_LINES_WITH_ORDERS_SQL),
+    "stream_closed_hourly_counts": (jobs.stream_closed_hourly_counts_job, jobs.STREAM_CLOSED_HOURLY_COUNTS_SQL),
 }
 
 
@@ -130,3 +132,30 @@ def test_continuous_run_picks_up_files_as_they_land(spark, odd, tmp_path):
     finally:
         query.stop()
     assert_same(spark.read.parquet(table), odd, jobs.ORDER_LINES_STREAM_LOAD_SQL)
+
+
+def test_lines_and_orders_join_whichever_comes_first(spark, odd, tmp_path):
+    lines = _split(f"{odd}/order_lines_prior.parquet", str(tmp_path / "lines"), 4)
+    orders = _split(f"{odd}/grocery_orders.parquet", str(tmp_path / "orders"), 4)
+    landing = [str(tmp_path / "landing" / kind) for kind in ("lines", "orders")]
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    # The first lines come before their orders, the last ones after; the job stops after every step.
+    for some_lines, some_orders in ((lines[:2], orders[3:]), (lines[2:3], orders[1:3]), ([], orders[:1]), (lines[3:], []), ([], [])):
+        _land(some_lines, landing[0])
+        _land(some_orders, landing[1])
+        jobs.load_lines_with_orders(spark, *landing, table, ckpt, max_files_per_trigger=1)
+    assert_same(spark.read.parquet(table), odd, jobs.STREAM_LINES_WITH_ORDERS_SQL)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 1, 0, 2)])
+def test_closed_hours_do_not_depend_on_the_order_of_files(spark, odd, tmp_path, order):
+    staged = _split(f"{odd}/grocery_orders.parquet", str(tmp_path / "staged"), 4)
+    landing, updates, table, ckpt = (str(tmp_path / n) for n in ("landing", "updates", "table", "ckpt"))
+    for some in ([staged[k] for k in order[:1]], [staged[k] for k in order[1:]], []):
+        _land(some, landing)
+        jobs.run_running_aggregate(spark, landing, jobs.on_time_hourly_counts, updates, ckpt, 1)
+        jobs.deliver_closed_hours(spark, updates, table)
+    assert_same(jobs.read_closed_hours(spark, table), odd, jobs.STREAM_CLOSED_HOURLY_COUNTS_SQL)
+    if order == (0, 1, 2, 3):
+        delivered = spark.read.parquet(table)
+        assert delivered.select("delivery").distinct().count() == 2
