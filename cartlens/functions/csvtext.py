@@ -1,9 +1,8 @@
 """Splitting raw CSV text lines into fields with built-in regular expressions.
 
 Fields are comma-separated.  A field that starts with a double quote runs to
-the next quote that is not doubled, ``""`` inside it stands for one quote, and
-any characters between that closing quote and the next comma are kept as
-written.  A field that does not start with a quote is taken as it is, quotes
+the next quote that is not doubled, which a comma or the end of the line must
+follow, and ``""`` inside it stands for one quote.  A field that does not start with a quote is taken as it is, quotes
 and backslashes included.  Everything is a JVM regular expression, so parsing
 stays inside generated code and scales with the number of lines.
 """
@@ -14,13 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field: a closed quoted field (possessive, so a doubled quote never closes
-# it) with anything up to the next comma, or an unquoted field, or nothing.
-FIELD = r'"(?:[^"]|"")*+"[^,]*|[^,"][^,]*|'
-# A line made only of such fields; it fails exactly when a quoted field never closes.
+# it), or an unquoted field, or nothing.
+FIELD = r'"(?:[^"]|"")*+"|[^,"][^,]*|'
+# A line made only of such fields; it fails exactly when a quoted field doesn't close before a comma or the end.
 WELL_QUOTED_LINE = rf'^(?:{FIELD})(?:,(?:{FIELD}))*$'
 # Each field, found right after the start of the line or a comma.
 FIELD_TOKEN = rf'(?<=^|,)({FIELD})'
-QUOTED_FIELD = r'(?s)^"((?:[^"]|"")*+)"(.*)$'
+QUOTED_FIELD = r'(?s)^"(.*)"$'
 
 
 def strip_one_carriage_return(line: Column) -> Column:
@@ -29,7 +28,7 @@ def strip_one_carriage_return(line: Column) -> Column:
 
 
 def quotes_close(line: Column) -> Column:
-    """True when every quoted field of the line is closed."""
+    """True when every quoted field of the line closes right before a comma or the line's end."""
     return line.rlike(WELL_QUOTED_LINE)
 
 
@@ -41,8 +40,7 @@ def raw_fields(line: Column) -> Column:
 def field_content(raw: Column) -> Column:
     """A field's value: quotes removed and ``""`` turned into ``"`` for quoted fields."""
     inner = F.regexp_replace(F.regexp_extract(raw, QUOTED_FIELD, 1), '""', '"')
-    trailing = F.regexp_extract(raw, QUOTED_FIELD, 2)
-    return F.when(raw.startswith('"'), F.concat(inner, trailing)).otherwise(raw)
+    return F.when(raw.startswith('"'), inner).otherwise(raw)
 
 
 def split_fields(line: Column) -> Column:

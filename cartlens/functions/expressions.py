@@ -50,3 +50,15 @@ def null_safe_differs(left: list[Column], right: list[Column]) -> Column:
     for a, b in zip(left, right):
         out = out | ~a.eqNullSafe(b)
     return out
+
+
+def first_failure(checks: list[tuple[Column, str]]) -> Column:
+    """Label of the first check whose condition fails (null when all pass).
+
+    A condition that evaluates to null counts as failed.
+    """
+    expr = None
+    for ok, label in checks:
+        failed = ~F.coalesce(ok, F.lit(False))
+        expr = F.when(failed, F.lit(label)) if expr is None else expr.when(failed, F.lit(label))
+    return expr

@@ -1,6 +1,6 @@
 """Catalog maintenance from the update feeds: merge, version history, as-of lookup.
 
-* ``product_catalog_upsert`` applies the valid feed rows to the product table
+* ``product_catalog_upsert`` applies the valid feed rows to the stored product table
   in file-date order (updates and inserts in one full outer join).  Each
   product keeps the date and line of the last row applied to it, so applying a
   file again, or an older one, changes nothing.
@@ -130,11 +130,26 @@ def lines_with_catalog_as_of(
     )
 
 
-def write_catalog_upsert(products: DataFrame, feed_lines: DataFrame, path: str) -> str:
-    """Write the merged catalog (with the applied-row version kept) to ``path``."""
-    merged = merge_catalog_updates(catalog_state(products), catalog_feed_rows(feed_lines))
-    merged.write.mode("overwrite").parquet(path)
-    return path
+def _store_catalog(state: DataFrame, path: str, version: int) -> None:
+    state.write.mode("overwrite").parquet(posixpath.join(path, f"version={version}"))
+
+
+def create_catalog(products: DataFrame, path: str) -> None:
+    """Store the product table at ``path``, before any update."""
+    _store_catalog(catalog_state(products), path, 0)
+
+
+def stored_catalog(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """The latest version of the stored product table, and its number."""
+    stored = spark.read.parquet(path)
+    version = stored.select(F.max("version")).first()[0]
+    return stored.where(F.col("version") == version).drop("version"), version
+
+
+def update_catalog(feed_lines: DataFrame, path: str) -> None:
+    """Merge the valid rows of some update files into the stored product table, as its next version."""
+    state, version = stored_catalog(feed_lines.sparkSession, path)
+    _store_catalog(merge_catalog_updates(state, catalog_feed_rows(feed_lines)), path, version + 1)
 
 
 def write_catalog_history(products: DataFrame, feed_lines: DataFrame, path: str) -> str:
@@ -154,13 +169,11 @@ def catalog_feed_rejects_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_catalog_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every feed into the catalog, write it, and return the written table."""
-    path = write_catalog_upsert(
-        read_table(spark, root, "products"),
-        read_table(spark, root, "catalog_feed_lines"),
-        posixpath.join(fresh_dir(spark, "catalog"), "products"),
-    )
-    return spark.read.parquet(path).select(*CATALOG_COLUMNS)
+    """The stored product table after every update file was merged into it."""
+    path = posixpath.join(fresh_dir(spark, "catalog"), "products")
+    create_catalog(read_table(spark, root, "products"), path)
+    update_catalog(read_table(spark, root, "catalog_feed_lines"), path)
+    return stored_catalog(spark, path)[0].select(*CATALOG_COLUMNS)
 
 
 def product_catalog_history_job(spark: SparkSession, root: str) -> DataFrame:

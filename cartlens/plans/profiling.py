@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 
 from cartlens.functions.expressions import count_if
 from cartlens.functions.text import name_key
+from cartlens.sources.csv import import_csv_dataset
 from cartlens.sources.tables import ALL_TABLES, ORDER_TABLES, load_dataset, read_table
 
 SCHEMA_REPORT_TYPE = StructType(
@@ -104,6 +105,35 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Type, rows, nulls and exact distinct values of every column of every table."""
+    frames = []
+    for name, df in tables.items():
+        counts = df.agg(
+            F.count(F.lit(1)).alias("row_count"),
+            *[count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)],
+            *[F.count_distinct(c).alias(f"d{i}") for i, c in enumerate(df.columns)],
+        )
+        columns = [
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.lit(kind).alias("data_type"),
+                "row_count",
+                F.col(f"n{i}").alias("null_count"),
+                F.col(f"d{i}").alias("distinct_count"),
+            )
+            for i, (c, kind) in enumerate(df.dtypes)
+        ]
+        frames.append(counts.select(F.lit(name).alias("table_name"), F.explode(F.array(*columns)).alias("c")).select("table_name", "c.*"))
+    return _union_all(frames)
+
+
+def imported_dataset_profile(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Store a folder of CSV files as typed tables under ``root`` and profile what was stored."""
+    stored = import_csv_dataset(spark, folder, root)
+    return column_profile(load_dataset(spark, root, stored))
+
+
 def duplicate_rows_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact copies and repeated first-column keys per table.
 

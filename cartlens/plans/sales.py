@@ -287,6 +287,48 @@ FROM ud GROUP BY user_id
 """
 
 
+def order_lines_enriched_counts(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, departments: DataFrame
+) -> DataFrame:
+    """Lines per department and hour of day, with those whose order or product is unknown.
+
+    An unknown or missing department or hour is a group of its own, so no line is lost.
+    """
+    hours = orders.dropDuplicates(["order_id"]).select("order_id", "order_hour_of_day", F.lit(True).alias("has_order"))
+    filed = products.select("product_id", "department_id", F.lit(True).alias("has_product"))
+    counts = (
+        lines.join(hours, "order_id", "left")
+        .join(filed, "product_id", "left")
+        .groupBy("department_id", "order_hour_of_day")
+        .agg(
+            F.count(F.lit(1)).alias("total_lines"),
+            count_if(F.col("has_order").isNull()).alias("unknown_order_lines"),
+            count_if(F.col("has_product").isNull()).alias("unknown_product_lines"),
+        )
+    )
+    return counts.join(departments.select("department_id", "department").distinct(), "department_id", "left").select(
+        "department_id", "department", "order_hour_of_day", "total_lines", "unknown_order_lines", "unknown_product_lines"
+    )
+
+
+ORDER_LINES_ENRICHED_COUNTS_SQL = """
+SELECT p.department_id, d.department, o.order_hour_of_day, count(*) AS total_lines,
+       count(*) FILTER (WHERE o.order_id IS NULL) AS unknown_order_lines,
+       count(*) FILTER (WHERE p.product_id IS NULL) AS unknown_product_lines
+FROM order_lines_prior l
+LEFT JOIN (SELECT DISTINCT * FROM grocery_orders) o ON l.order_id = o.order_id
+LEFT JOIN products p ON l.product_id = p.product_id
+LEFT JOIN departments d ON p.department_id = d.department_id
+GROUP BY ALL
+"""
+
+
+def order_lines_enriched_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per department and hour of day, unknown orders and products included."""
+    names = ("order_lines_prior", "grocery_orders", "products", "departments")
+    return order_lines_enriched_counts(*(read_table(spark, root, name) for name in names))
+
+
 def basket_size_histogram(lines: DataFrame) -> DataFrame:
     """Number of orders per basket size."""
     return basket_sizes(lines).groupBy("basket_size").agg(F.count(F.lit(1)).alias("order_count"))

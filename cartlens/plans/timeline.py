@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.expressions import MICROS_PER_HOUR, count_if, utc_date
-from cartlens.plans.customers import unique_orders
+from cartlens.plans.customers import customer_orders, unique_orders
 from cartlens.sources.tables import read_table
 
 
@@ -116,6 +116,50 @@ FROM (SELECT DISTINCT * FROM grocery_orders) GROUP BY 1
 """
 
 
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Per month of customers' first orders and month since, how many of them ordered.
+
+    Months are UTC calendar months; every month up to the latest order has a row, those
+    without active customers too.
+    """
+    date = utc_date("placed_at")
+    months = F.collect_set(F.year(date) * 12 + F.month(date) - 1)
+    # One short list per customer: the calendar bounds it.
+    customers = customer_orders(orders).groupBy("user_id").agg(months.alias("months"))
+    active = customers.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    counts = active.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = counts.where("cohort = month").select("cohort", F.col("active_customers").alias("cohort_size"))
+    latest = counts.agg(F.max("month")).first()[0]
+    grid = sizes.withColumn("month", F.explode(F.sequence("cohort", F.lit(latest).cast("int"))))
+    found = F.coalesce("active_customers", F.lit(0))
+    return grid.join(counts, ["cohort", "month"], "left").select(
+        F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).alias("month_offset"),
+        "cohort_size",
+        found.alias("active_customers"),
+        (found / F.col("cohort_size")).alias("retention"),
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH months AS (
+  SELECT DISTINCT user_id, date_trunc('month', timezone('UTC', placed_at)) AS month FROM grocery_orders WHERE user_id IS NOT NULL),
+firsts AS (SELECT user_id, min(month) AS cohort FROM months GROUP BY user_id),
+grid AS (
+  SELECT cohort, size, unnest(generate_series(cohort, (SELECT max(month) FROM months), INTERVAL 1 MONTH)) AS month
+  FROM (SELECT cohort, count(*) AS size FROM firsts GROUP BY cohort))
+SELECT CAST(g.cohort AS DATE) AS cohort_month, CAST(date_diff('month', g.cohort, g.month) AS INT) AS month_offset,
+       g.size AS cohort_size, count(m.user_id) AS active_customers, count(m.user_id) / g.size AS retention
+FROM grid g LEFT JOIN (SELECT * FROM months JOIN firsts USING (user_id)) m ON m.cohort = g.cohort AND m.month = g.month
+GROUP BY g.cohort, g.month, g.size
+"""
+
+
+def customer_cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first orders, how many customers kept ordering in the months after."""
+    return customer_cohort_retention(read_table(spark, root, "grocery_orders"))
+
+
 def order_hour_dow_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct orders per (day of week, hour of day), values as stored."""
     return order_hour_dow_counts(read_table(spark, root, "grocery_orders"))

@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.functions.expressions import first_failure
 from cartlens.runtime import fresh_dir
 from cartlens.sources.tables import optional_table, read_table
 
@@ -36,18 +37,6 @@ EVAL_SETS = ("prior", "train", "test")
 LINE_COLUMNS = ("order_id", "product_id", "add_to_cart_order", "reordered")
 
 
-def first_failure(checks: list[tuple[Column, str]]) -> Column:
-    """Label of the first check whose condition fails (null when all pass).
-
-    A condition that evaluates to null counts as failed.
-    """
-    expr = None
-    for ok, label in checks:
-        failed = ~F.coalesce(ok, F.lit(False))
-        expr = F.when(failed, F.lit(label)) if expr is None else expr.when(failed, F.lit(label))
-    return expr
-
-
 def normalised_eval_set(c: Column) -> Column:
     return F.lower(F.trim(c))
 

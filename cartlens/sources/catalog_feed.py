@@ -7,10 +7,10 @@ is split with built-in regular expressions, its fields are matched to the
 file's header by name, and the line is either a typed catalog row or a
 rejected line with the first reason it fails:
 
-``unclosed_quote``  a quoted field never closes;
+``unclosed_quote``  a quoted field doesn't close right before a comma or the line's end;
 ``field_count``     the line has more or fewer fields than the header;
-``bad_id``          product_id, trimmed, is not a non-empty run of digits;
-``bad_number``      aisle_id or department_id, trimmed, is neither empty nor digits.
+``bad_id``          product_id, trimmed, is not a run of digits that fits a bigint;
+``bad_number``      aisle_id or department_id, trimmed, is neither empty nor digits that fit an int.
 
 Headers are one row per file, so joining them to the data lines is a join to
 a small table that Spark broadcasts on its own.
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.csvtext import quotes_close, split_fields, strip_one_carriage_return
-from cartlens.plans.validation import first_failure
+from cartlens.functions.expressions import first_failure
 
 # Columns a catalog update file carries, in any order.
 FEED_COLUMNS = ("product_id", "product_name", "aisle_id", "department_id")
@@ -39,9 +39,9 @@ def _named(fields: Column, header: Column, name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
 
 
-def _digits(c: Column, allow_empty: bool) -> Column:
-    pattern = r"^[0-9]*$" if allow_empty else r"^[0-9]+$"
-    return F.trim(c).rlike(pattern)
+def _fits(c: Column, kind: str) -> Column:
+    """True for digits, possibly between blanks, that are a number of the given type."""
+    return F.trim(c).rlike("^[0-9]+$") & F.trim(c).try_cast(kind).isNotNull()
 
 
 def parse_catalog_feed(feed_lines: DataFrame) -> DataFrame:
@@ -61,12 +61,8 @@ def parse_catalog_feed(feed_lines: DataFrame) -> DataFrame:
         [
             (closed, "unclosed_quote"),
             (F.size("__fields") == F.size("__header"), "field_count"),
-            (_digits(values["product_id"], allow_empty=False), "bad_id"),
-            (
-                _digits(values["aisle_id"], allow_empty=True)
-                & _digits(values["department_id"], allow_empty=True),
-                "bad_number",
-            ),
+            (_fits(values["product_id"], "bigint"), "bad_id"),
+            *[((F.trim(values[c]) == "") | _fits(values[c], "int"), "bad_number") for c in ("aisle_id", "department_id")],
         ]
     )
 

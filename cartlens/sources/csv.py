@@ -17,11 +17,12 @@ whose columns are in another order fails instead of binding by position.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
 
 from cartlens.sources.tables import OPTIONAL_TABLES, table_path
 
@@ -65,24 +66,33 @@ def csv_scan_quoted(
     )
 
 
+# What makes a field need quotes: being empty, an outer blank, or a comma, quote or line break anywhere.
+NEEDS_QUOTES = r'^$|^\s|\s$|[,"\r\n]'
+
+
+def _csv_field(name: str, kind: DataType) -> Column:
+    """A value as text that ``csv_scan_quoted`` reads back; a null is nothing at all."""
+    text = F.date_format(name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") if kind == TimestampType() else F.col(name).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when(text.rlike(NEEDS_QUOTES), quoted).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str, doubled_quotes: bool = True) -> str:
     """Write ``df`` as CSV files with a header.
 
-    With ``doubled_quotes`` a field holding a comma, quote or line break is
-    quoted with its quotes doubled, blanks are kept as they are, a null is an
-    empty unquoted field and an empty string is written as ``""``.  Otherwise
-    Spark's default backslash escape is used.
+    With ``doubled_quotes`` a field that is empty, starts or ends with a blank, or
+    holds a comma, quote or line break is quoted with its quotes doubled, and a null
+    is an empty unquoted field.  Spark's CSV writer leaves outer blanks unquoted, so
+    lines are put together here.  Otherwise Spark's default backslash escape is used.
     """
-    writer = df.write.mode("overwrite").option("header", True)
-    if doubled_quotes:
-        writer = (
-            writer.option("quote", '"')
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        )
-    writer.csv(path)
+    if not doubled_quotes:
+        df.write.mode("overwrite").option("header", True).csv(path)
+        return path
+    line = F.concat_ws(",", *[_csv_field(f.name, f.dataType) for f in df.schema])
+    # Every task writes one file, whose first row follows the header.
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    header = F.when(row == 0, ",".join(df.columns) + "\n").otherwise("")
+    df.select(F.concat(header, line).alias("value")).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
     return path
 
 
@@ -102,9 +112,16 @@ CSV_FILES = {
 }
 
 
-def load_csv_dataset(spark: SparkSession, folder: str, multi_line: bool = False) -> dict[str, DataFrame]:
+# Tables with names that may hold line breaks.  Their files are read by one task each; they grow with the
+# catalog and not with the orders.
+NAMED_TABLES = ("products", "aisles", "departments")
+
+
+def load_csv_dataset(spark: SparkSession, folder: str, multi_line: Collection[str] = NAMED_TABLES) -> dict[str, DataFrame]:
     """The order tables from a folder of CSV files with headers, typed.
 
+    Quoted fields may hold line breaks in the tables named by ``multi_line``.
+
     Columns may come in any order; one that a file lacks is null, and further
     ones are left out.  Without the file of train lines that table is missing
     from the result.
@@ -121,14 +138,14 @@ def load_csv_dataset(spark: SparkSession, folder: str, multi_line: bool = False)
             raise
         types = {field.name: field.dataType for field in wanted}
         stored = StructType([StructField(column, types.get(column, StringType())) for column in header])
-        table = csv_scan_quoted(spark, path, stored, multi_line)
+        table = csv_scan_quoted(spark, path, stored, name in multi_line)
         tables[name] = table.select(
             *[(F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType)).alias(f.name) for f in wanted]
         )
     return tables
 
 
-def import_csv_dataset(spark: SparkSession, folder: str, root: str, multi_line: bool = False) -> list[str]:
+def import_csv_dataset(spark: SparkSession, folder: str, root: str, multi_line: Collection[str] = NAMED_TABLES) -> list[str]:
     """Store the tables of a CSV folder as Parquet under ``root``, where every job reads them; returns their names."""
     tables = load_csv_dataset(spark, folder, multi_line)
     for name, table in tables.items():

@@ -16,6 +16,8 @@ CASES = {
     "user_department_pivot": (sa.user_department_pivot_job, sa.USER_DEPARTMENT_PIVOT_SQL),
     "basket_size_histogram": (sa.basket_size_histogram_job, sa.BASKET_SIZE_HISTOGRAM_SQL),
     "basket_level_share_by_hour": (sa.basket_level_share_by_hour_job, sa.BASKET_LEVEL_SHARE_BY_HOUR_SQL),
+    "order_lines_enriched_counts": (sa.order_lines_enriched_counts_job, sa.ORDER_LINES_ENRICHED_COUNTS_SQL),
+    "customer_cohort_retention": (tl.customer_cohort_retention_job, tl.CUSTOMER_COHORT_RETENTION_SQL),
     "user_order_stats": (cu.user_order_stats_job, cu.USER_ORDER_STATS_SQL),
     "customer_order_count_histogram": (cu.customer_order_count_histogram_job, cu.CUSTOMER_ORDER_COUNT_HISTOGRAM_SQL),
     "user_product_history": (cu.user_product_history_job, cu.USER_PRODUCT_HISTORY_SQL),

@@ -18,7 +18,7 @@ class Unclosed(Exception):
 
 def _split(text):
     """Character-by-character CSV split: a field starting with a quote runs to
-    the next undoubled quote, text after it up to the comma is kept."""
+    the next undoubled quote, which a comma or the end must follow."""
     fields, i, n = [], 0, len(text)
     while True:
         value = []
@@ -33,6 +33,8 @@ def _split(text):
                         i += 2
                         continue
                     i += 1
+                    if i < n and text[i] != ",":
+                        raise Unclosed()
                     break
                 value.append(text[i])
                 i += 1
@@ -67,10 +69,10 @@ def _python_parse(root):
             rejects[(f, n)] = (text, "field_count")
             continue
         rec = dict(zip(header, fields))
-        if not re.fullmatch(r"[0-9]+", rec["product_id"].strip()):
+        if not re.fullmatch(r"[0-9]+", rec["product_id"].strip()) or int(rec["product_id"]) >= 2**63:
             rejects[(f, n)] = (text, "bad_id")
             continue
-        if not all(re.fullmatch(r"[0-9]*", rec[c].strip()) for c in ("aisle_id", "department_id")):
+        if not all(re.fullmatch(r"[0-9]*", v) and int(v or 0) < 2**31 for v in (rec[c].strip() for c in ("aisle_id", "department_id"))):
             rejects[(f, n)] = (text, "bad_number")
             continue
         num = lambda s: int(s.strip()) if s.strip() else None
@@ -136,6 +138,18 @@ def test_upsert_matches_sequential_apply(spark, request, folder):
     assert got == _python_upsert(root)
 
 
+def test_stored_catalog_takes_updates_one_by_one(spark, odd, tmp_path):
+    path, feed = str(tmp_path / "products"), read_table(spark, odd, "catalog_feed_lines")
+    ca.create_catalog(read_table(spark, odd, "products"), path)
+    files = sorted(r[0] for r in feed.select("feed_file").distinct().collect())
+    # The first file comes once more at the end.
+    for some in (files[:1], files[1:], files[:1]):
+        ca.update_catalog(feed.where(feed.feed_file.isin(some)), path)
+    stored, version = ca.stored_catalog(spark, path)
+    got = {r[0]: tuple(r[1:]) for r in spark_rows(stored.select(*ca.CATALOG_COLUMNS))}
+    assert version == 3 and got == _python_upsert(odd)
+
+
 def test_reapplying_a_file_changes_nothing(spark, odd):
     products = read_table(spark, odd, "products")
     feed = read_table(spark, odd, "catalog_feed_lines")
@@ -191,6 +205,10 @@ def test_short_and_long_lines_are_field_count_rejects(spark):
             ("catalog_update_2025-01-02.csv", 5, "N/A,1,2,x"),
             ("catalog_update_2025-01-02.csv", 6, "8,x1,2,y"),
             ("catalog_update_2025-01-02.csv", 7, '9,1,2,"open'),
+            ("catalog_update_2025-01-02.csv", 8, '9,2,3,"9" Round'),
+            ("catalog_update_2025-01-02.csv", 9, "99999999999999999999,1,2,x"),
+            ("catalog_update_2025-01-02.csv", 10, "9,1,2147483648,x"),
+            ("catalog_update_2025-01-02.csv", 11, " 9223372036854775807,2147483647,,x"),
         ],
         "feed_file string, line_no int, line string",
     )
@@ -199,6 +217,8 @@ def test_short_and_long_lines_are_field_count_rejects(spark):
     assert got[2][0] == "field_count" and got[3][0] == "field_count"
     assert got[4] == (None, 7, 'a "b", c', None, 3)
     assert got[5][0] == "bad_id" and got[6][0] == "bad_number" and got[7][0] == "unclosed_quote"
+    assert got[8][0] == "unclosed_quote" and got[9][0] == "bad_id" and got[10][0] == "bad_number"
+    assert got[11] == (None, 2**63 - 1, "x", 2**31 - 1, None)
 
 
 def test_splitter_matches_character_scan_on_random_lines(spark):

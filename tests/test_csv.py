@@ -42,3 +42,6 @@ def test_doubled_quote_round_trip_keeps_every_character(spark, tmp_path):
     path = write_csv(df, str(tmp_path / "products"))
     back = typed_products(csv_scan_quoted(spark, path, multi_line=True))
     assert sorted(spark_rows(back), key=repr) == sorted(spark_rows(df), key=repr)
+    written = "".join(p.read_text(encoding="utf-8") for p in (tmp_path / "products").glob("part-*"))
+    assert '2,"  lead and trail  ",2,5\n' in written and '0,"9"" Round",,5\n' in written
+    assert '7,"",1,5\n' in written and "8,,2,5\n" in written and "4,back\\slash,1,5\n" in written

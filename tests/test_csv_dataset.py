@@ -2,9 +2,11 @@
 
 import posixpath
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartlens.plans import exercises
+from cartlens.plans.profiling import imported_dataset_profile
 from cartlens.sources.csv import CSV_FILES, csv_scan_quoted, import_csv_dataset, load_csv_dataset, write_csv
 from cartlens.sources.tables import read_table
 
@@ -36,6 +38,18 @@ def test_jobs_run_on_an_imported_folder_without_train_lines(spark, odd, tmp_path
     assert exercises.top_products_job(spark, root).collect() == exercises.top_products_job(spark, odd).collect()
 
 
+def test_profile_of_an_imported_folder(spark, odd, folder, tmp_path):
+    found = {(r[0], r[1]): tuple(r[2:]) for r in imported_dataset_profile(spark, folder, str(tmp_path / "tables")).collect()}
+    expected = {}
+    for name in CSV_FILES:
+        table = pq.read_table(f"{odd}/{name}.parquet").to_pydict()
+        kinds = dict(read_table(spark, odd, name).dtypes)
+        for column, values in table.items():
+            known = [v for v in values if v is not None]
+            expected[name, column] = (kinds[column], len(values), len(values) - len(known), len(set(known)))
+    assert found == expected
+
+
 def test_missing_columns_are_null_and_a_missing_table_is_an_error(spark, tmp_path):
     (tmp_path / "orders.csv").write_text("user_id,order_id,extra\n7,1,x\n", encoding="utf-8")
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
