@@ -25,9 +25,9 @@ BLOCK_BYTES = 1 << 16
 # Slots in a cycle: weights are exact to one part in so many.
 CYCLE_SLOTS = 4096
 
-# Names of the working columns, which no input column should have.
-SOURCE, SIZE, TIE, PART, START, SLOTS = "__source", "__size", "__tie", "__part", "__start", "__slots"
-BLOCK, SLOT, PLACE = "__block", "__slot", "__place"
+# Without given weights, a source weighs the size of its text to this power: small sources come up more often
+# than by their size alone, and large ones less.
+SIZE_POWER = 0.7
 
 
 def block_counts(weights: Mapping[str, float], slots: int = CYCLE_SLOTS) -> dict[str, int]:
@@ -75,15 +75,15 @@ def mix_sources(
     ``block`` numbers the source's blocks, ``slot`` is the block's slot in the
     mix and ``place`` the row's first byte within its source.  Reads ``doc_id``,
     ``text`` and ``source``; columns of the new names are replaced.  Without
-    ``weights`` each source weighs as much as its text, so that all end
-    together; a source that runs out earlier leaves its slots empty, and one
-    that has no weight comes after all others.  A null source is a source like
+    ``weights`` each source weighs the bytes of its text to the power of
+    ``SIZE_POWER``.  A source that runs out earlier than others leaves its slots
+    empty, and one that has no weight comes after all others.  A null source is a source like
     others.  A row counts one byte more than its text, so empty texts have a
     place too.  Nothing is dropped or repeated.
     """
     placed = _placed(docs, weights, block_bytes, cycle_slots)
-    kept = [c for c in docs.columns if c not in ("block", "slot", "place")]
-    return placed.select(*kept, F.col(BLOCK).alias("block"), F.col(SLOT).alias("slot"), F.col(PLACE).alias("place"))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("block", "slot", "place")]
+    return placed.select(*kept, "block", "slot", "place")
 
 
 def _placed(
@@ -92,41 +92,41 @@ def _placed(
     block_bytes: int = BLOCK_BYTES,
     cycle_slots: int = CYCLE_SLOTS,
 ) -> DataFrame:
+    """``docs`` as the column ``row``, with the columns that :func:`mix_sources` adds."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(
-        "*",
-        F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null")).alias(SOURCE),
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias(SIZE),
-        F.xxhash64("doc_id", "text").alias(TIE),
+        F.struct(*docs.columns).alias("row"),
+        F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null")).alias("of"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.xxhash64("doc_id", "text").alias("tie"),
     )
-    rows = rows.withColumn(PART, F.pmod(TIE, F.lit(parts)))
-    sums = rows.groupBy(SOURCE, PART).agg(F.sum(SIZE).alias(SIZE))
+    rows = rows.withColumn("part", F.pmod("tie", F.lit(parts)))
+    sums = rows.groupBy("of", "part").agg(F.sum("size").alias("size"))
     if weights is None:
-        weighed = {r[SOURCE]: r[SIZE] for r in sums.groupBy(SOURCE).agg(F.sum(SIZE).alias(SIZE)).collect()}
+        weighed = {r["of"]: r["size"] ** SIZE_POWER for r in sums.groupBy("of").agg(F.sum("size").alias("size")).collect()}
     else:
         weighed = {"null" if s is None else f"={s}": w for s, w in weights.items() if w > 0}
     slots = cycle_schedule(block_counts(weighed, cycle_slots))
     cycle = sum(map(len, slots.values()))
 
     # Every part of a source learns where it starts and which slots of a cycle the source has.
-    before = Window.partitionBy(SOURCE).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select(SOURCE, PART, F.coalesce(F.sum(SIZE).over(before), F.lit(0)).alias(START))
-    plan = spark.createDataFrame(list(slots.items()), f"{SOURCE} string, {SLOTS} array<long>")
-    starts = starts.join(plan, SOURCE, "left")
+    before = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("of", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    starts = starts.join(spark.createDataFrame(list(slots.items()), "of string, slots array<long>"), "of", "left")
 
-    within = Window.partitionBy(SOURCE, PART).orderBy(TIE).rowsBetween(Window.unboundedPreceding, 0)
-    placed = rows.withColumn(PLACE, F.sum(SIZE).over(within) - F.col(SIZE)).join(starts, [SOURCE, PART])
-    placed = placed.withColumn(PLACE, F.col(PLACE) + F.col(START))
-    placed = placed.withColumn(BLOCK, F.floor(F.col(PLACE) / block_bytes))
-    turns = F.size(SLOTS)
-    slot = F.floor(F.col(BLOCK) / turns) * cycle + F.get(SLOTS, (F.col(BLOCK) % turns).cast("int"))
-    return placed.withColumn(SLOT, slot)
+    within = Window.partitionBy("of", "part").orderBy("tie").rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.withColumn("place", F.sum("size").over(within) - F.col("size")).join(starts, ["of", "part"])
+    placed = placed.withColumn("place", F.col("place") + F.col("start"))
+    placed = placed.withColumn("block", F.floor(F.col("place") / block_bytes))
+    turns = F.size("slots")
+    slot = F.floor(F.col("block") / turns) * cycle + F.get("slots", (F.col("block") % turns).cast("int"))
+    return placed.withColumn("slot", slot)
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
     """The rows and columns of ``docs``, sorted so that their sources are mixed."""
-    return _placed(docs, weights).orderBy(F.asc_nulls_last(SLOT), PLACE).select(docs.columns)
+    return _placed(docs, weights).orderBy(F.asc_nulls_last("slot"), "place").select("row.*")
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:

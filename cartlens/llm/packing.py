@@ -2,10 +2,11 @@
 
 Documents longer than a sequence are cut, so that every piece but the first
 fills a sequence by itself.  The rest is packed by hierarchical best fit: each
-task packs a bounded number of pieces into bins, nearly full bins are finished,
-and the underfull bins of all tasks are dealt out again to fewer tasks, where
-whole bins are the items of the next round.  No task ever holds more than
-``ITEMS_PER_TASK`` bins, however many documents there are.
+task packs a bounded number of pieces into bins and finishes the fullest ones.  The
+bins with the most room are dealt out again to fewer tasks, where whole bins are the
+items of the next round.  Every task gets an even mix of sizes, so that large items
+find small ones wherever they are.  No task ever holds more than about
+``ITEMS_PER_TASK`` items, however many documents there are.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +25,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cartlens.runtime import cut_lineage
 from cartlens.sources.tables import read_table
@@ -33,25 +36,43 @@ END_OF_DOCUMENT = 2
 ITEMS_PER_TASK = 200_000
 # A bin with this many free tokens or fewer is finished (0.2 % of a sequence).
 NEARLY_FULL = 2
-# A further round must finish at least this share of the open bins.
-LEAST_GAIN = 0.01
+# The share of a task's items that may go to the next round, as bins.  After best fit, at most one bin of a
+# task is less than half full, and only such a bin can still join another.
+KEPT_SHARE = 0.1
 
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PIECES = "item long, piece int, start long, length long, ids_crc32 long"
+# So much white space in a row overflows the quick encoder's stack.
+LONG_BLANK = re.compile(r"\s{10000}")
+
+PIECES = "item long, deal long, piece int, start long, length long, ids_crc32 long"
 
 
 @lru_cache(maxsize=2)
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a rank file's content: one base64 token and its id a line."""
+def encoder(ranks: bytes, definition: str) -> Callable[[str], list[int]]:
+    """Turns a text into token ids, as the tokenizer of the given definition does.
+
+    ``ranks`` is the content of a rank file, with one base64 token and its id a line.  It
+    gives the same ids several times as fast, except for texts with special tokens or
+    very long white space, which take the slower way.
+    """
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    quick = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+    slow = Tokenizer.from_str(definition)
+    special = [token.content for token in slow.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in special) or (len(text) >= 10_000 and LONG_BLANK.search(text)):
+            return slow.encode(text, add_special_tokens=False).ids
+        return quick(text)
+
+    return encode
 
 
 def default_vocabulary() -> str:
-    """The byte-level vocabulary of 50,256 tokens in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The byte-level vocabulary of 50,257 tokens in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 
 
 def token_pieces(
@@ -62,19 +83,22 @@ def token_pieces(
     Columns: ``id``; ``item``, unique to the piece; ``piece``, from 0; ``start``,
     the document's tokens before it; ``length``; ``ids_crc32`` over its ids as
     little-endian 32-bit numbers.  A null text counts as empty and gives one
-    piece of one token.  The vocabulary is read here and sent along with the tasks.
+    piece of one token.  ``deal`` numbers the pieces of a batch by length.  The
+    vocabulary, a definition in ``<vocabulary>.json`` and its ranks in
+    ``<vocabulary>.tiktoken``, is read here and sent along with the tasks.
     """
-    with open(vocabulary, "rb") as file:
+    with open(f"{vocabulary}.tiktoken", "rb") as file:
         ranks = file.read()
+    with open(f"{vocabulary}.json", encoding="utf-8") as file:
+        definition = file.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks).encode_ordinary
+        encode = encoder(ranks, definition)
         item = TaskContext.get().partitionId() << 40
         for batch in batches:
             owner, rows = [], []
             for at, value in enumerate(batch.column(1)):
-                ids = encode(value.as_py() or "")
-                ids.append(END_OF_DOCUMENT)
+                ids = [*encode(value.as_py() or ""), END_OF_DOCUMENT]
                 data = memoryview(np.array(ids, dtype="<u4").tobytes())
                 start, end = 0, len(ids) % capacity or min(capacity, len(ids))
                 piece = 0
@@ -83,14 +107,17 @@ def token_pieces(
                     rows.append((item, piece, start, end - start, zlib.crc32(data[4 * start : 4 * end])))
                     item, piece, start, end = item + 1, piece + 1, end, end + capacity
             columns = np.array(rows, dtype=np.int64).reshape(-1, 5).T
+            deal = np.empty_like(columns[3])
+            deal[np.argsort(columns[3], kind="stable")] = np.arange(len(rows)) + columns[0, :1]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(owner, pa.int64())),
                     pa.array(columns[0]),
+                    pa.array(deal),
                     pa.array(columns[1].astype(np.int32)),
                     *map(pa.array, columns[2:]),
                 ],
-                names=["id", "item", "piece", "start", "length", "ids_crc32"],
+                names=["id", "item", "deal", "piece", "start", "length", "ids_crc32"],
             )
 
     kind = docs.schema[id].dataType.simpleString()
@@ -122,28 +149,33 @@ def best_fit(fills: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return opened, offsets
 
 
-def pack_round(pieces: DataFrame, tasks: int, capacity: int) -> DataFrame:
-    """Pack the bins of ``pieces`` (``item``, ``length``, ``bin``, ``offset``) once more, within each of ``tasks`` tasks.
+def pack_round(items: DataFrame, tasks: int, capacity: int) -> DataFrame:
+    """Pack ``items`` (``item``, ``deal``, ``length``) within each of ``tasks`` tasks.
 
-    The result has the new ``bin`` and ``offset`` of every piece, and ``free``, the tokens left in its bin.
+    The result has the ``bin`` of every item, named after the item that opened it, and its ``offset`` there.  The
+    items that opened one of the bins for the next round also have that bin's ``length`` and ``deal``, others null.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [b for b in batches if b.num_rows]
         if not found:
             return
-        item, length, bin_, offset = (np.concatenate([b.column(k).to_numpy() for b in found]) for k in range(4))
-        names, of = np.unique(bin_, return_inverse=True)
-        fills = np.bincount(of, weights=length).astype(np.int64)
-        opened, offsets = best_fit(fills, capacity)
-        free = capacity - np.bincount(opened, weights=fills, minlength=len(fills)).astype(np.int64)
+        item, length = (np.concatenate([b.column(k).to_numpy() for b in found]) for k in range(2))
+        opened, offsets = best_fit(length, capacity)
+        fills = np.bincount(opened, weights=length, minlength=len(item)).astype(np.int64)
+        bins = np.flatnonzero(fills)
+        roomy = bins[np.argsort(fills[bins], kind="stable")][: math.ceil(KEPT_SHARE * len(item))]
+        roomy = roomy[fills[roomy] < capacity - NEARLY_FULL]
+        deal = np.full(len(item), -1)
+        deal[roomy] = np.arange(len(roomy)) + TaskContext.get().partitionId()
+        done = deal < 0
         yield pa.RecordBatch.from_arrays(
-            [*map(pa.array, (item, length, names[opened[of]], offset + offsets[of], free[opened[of]]))],
-            names=["item", "length", "bin", "offset", "free"],
+            [*map(pa.array, (item, item[opened], offsets)), pa.array(fills, mask=done), pa.array(deal, mask=done)],
+            names=["item", "bin", "offset", "length", "deal"],
         )
 
-    dealt = pieces.select("item", "length", "bin", "offset").repartition(tasks, "bin")
-    return dealt.mapInArrow(pack, "item long, length long, bin long, offset long, free long")
+    dealt = items.repartitionById(tasks, F.pmod("deal", F.lit(tasks)).cast("int")).select("item", "length")
+    return dealt.mapInArrow(pack, "item long, bin long, offset long, length long, deal long")
 
 
 def pack_documents(
@@ -163,27 +195,27 @@ def pack_documents(
     come; other columns of ``docs`` are ignored; an empty table gives no rows.
     """
     pieces = cut_lineage(token_pieces(docs, vocabulary, id, text, capacity), "pieces")
-    whole = pieces.where(F.col("length") == capacity)
-    placed = [whole.select("item", F.col("item").alias("bin"), F.lit(0).cast("long").alias("offset"))]
-    rest = pieces.where(F.col("length") < capacity)
-    rest = rest.select("item", "length", F.col("item").alias("bin"), F.lit(0).cast("long").alias("offset"))
-    bins = rest.count()
-    while bins:
-        tasks = math.ceil(bins / items_per_task)
-        packed = cut_lineage(pack_round(rest, tasks, capacity), "bins")
-        rest = packed.where(F.col("free") > NEARLY_FULL)
-        left = rest.where("offset = 0").count()
-        if tasks == 1 or left > (1 - LEAST_GAIN) * bins:
-            placed.append(packed.select("item", "bin", "offset"))
-            break
-        placed.append(packed.where(F.col("free") <= NEARLY_FULL).select("item", "bin", "offset"))
-        bins = left
-    where = placed[0]
-    for more in placed[1:]:
-        where = where.unionByName(more)
-    return pieces.join(where, "item").select(
-        F.col("id").alias(id), "piece", "start", "length", "ids_crc32", F.col("bin").alias("sequence_id"), "offset"
-    )
+    rest = pieces.where(F.col("length") < capacity).select("item", "deal", "length")
+    count, rounds = rest.count(), []
+    while count:
+        tasks = math.ceil(count / items_per_task)
+        rounds.append(cut_lineage(pack_round(rest, tasks, capacity), "bins"))
+        rest = rounds[-1].where("deal is not null").select(F.col("bin").alias("item"), "deal", "length")
+        count = rest.count() if tasks > 1 else 0
+    # A piece without a bin fills one by itself.  A bin of one round is an item of the next.
+    where = pieces.select("id", "piece", "start", "length", "ids_crc32", F.col("item").alias("bin"), F.lit(0).cast("long").alias("offset"))
+    for placed in rounds:
+        placed = placed.select(F.col("item").alias("bin"), F.col("bin").alias("next"), F.col("offset").alias("more"))
+        where = where.join(placed, "bin", "left").select(
+            "id",
+            "piece",
+            "start",
+            "length",
+            "ids_crc32",
+            F.coalesce("next", "bin").alias("bin"),
+            (F.col("offset") + F.coalesce("more", F.lit(0))).alias("offset"),
+        )
+    return where.select(F.col("id").alias(id), "piece", "start", "length", "ids_crc32", F.col("bin").alias("sequence_id"), "offset")
 
 
 def packed_sequences_job(spark: SparkSession, root: str) -> DataFrame:

@@ -146,11 +146,11 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     Rows are told apart by id and text, so repeated or missing ids are safe; of
     rows equal in both, one stays.
     """
-    key = "__row"
-    keyed = docs.withColumn(key, F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
-    groups = near_duplicates(keyed, key, "text", words, max_bits)
-    kept = groups.where(F.col(key) == F.col("component")).select(key)
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
+    key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    keyed = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    groups = near_duplicates(keyed, "key", "row.text", words, max_bits)
+    kept = groups.where(F.col("key") == F.col("component")).select("key")
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def simhash_groups_job(spark: SparkSession, root: str) -> DataFrame:

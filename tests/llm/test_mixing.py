@@ -45,6 +45,14 @@ def test_every_row_has_a_place_of_its_own(spark):
         assert owners.setdefault(r["slot"], (r["source"], r["block"])) == (r["source"], r["block"])
 
 
+def test_small_sources_weigh_more_than_their_size(spark):
+    # Source a has 16 times the text of b, so it weighs 16 ** 0.7 = 7 times as much.
+    rows = [(k, "x" * 99, "b" if k % 17 == 0 else "a") for k in range(17 * 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    early = Counter(r["source"] for r in mixing.mix_sources(docs, block_bytes=100).where("slot < 800").collect())
+    assert early["a"] + early["b"] == 800 and abs(early["b"] - 800 / (1 + 16**mixing.SIZE_POWER)) < 2
+
+
 def test_given_weights_and_kept_columns(spark):
     rows = [(k, "x" * 99, "ab"[k % 2], "s", "p") for k in range(400)] + [(900, "x", "unknown", "s", "p")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot string, place string")

@@ -17,7 +17,6 @@ SCHEMA = "doc_id long, text string, piece string"
 @pytest.fixture(scope="module")
 def tokens():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_OF_DOCUMENT]
 
 
@@ -42,7 +41,7 @@ def test_pieces_rebuild_every_document(spark, tokens):
     rng = random.Random(1)
     words = ["the", " of", "\n", "été", "don't", "  ", "12", "漢字", "<|endoftext|>", "!?", "😀"]
     texts = {k: "".join(rng.choices(words, k=rng.randrange(400))) for k in range(60)}
-    texts |= {60: None, 61: "", 62: "word " * 5000, 63: "x" * 20_000}
+    texts |= {60: None, 61: "", 62: "word " * 5000, 63: "x" * 20_000, 64: " " * 1_000_000, 65: "a" + "\n" * 1_000_000 + "b"}
     rows = packed(spark.createDataFrame([(k, t, "") for k, t in texts.items()], SCHEMA), capacity=128)
     found = defaultdict(list)
     for r in rows:
@@ -66,6 +65,11 @@ def test_rounds_over_several_tasks_come_close_to_full_sequences(spark):
     assert sequences <= 1.01 * sum(r["length"] for r in rows) / 128 + 1
 
 
+def test_tiny_pieces_of_many_bins(spark):
+    docs = spark.createDataFrame([(k, None, "") for k in range(2000)], SCHEMA)
+    assert check_places(packed(docs, capacity=100, items_per_task=300), 100) <= 21
+
+
 def test_pieces_that_never_fit_together_end_the_rounds(spark):
     docs = spark.createDataFrame([(k, "the " * 80, "") for k in range(300)], SCHEMA)
     assert check_places(packed(docs, capacity=128, items_per_task=50), 128) == 300
