@@ -25,9 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without lines that repeat elsewhere; a document of nothing else goes."""
-    had_text = "__had_text"
-    cleaned = drop_repeated_lines(docs.withColumn(had_text, docs["text"] != ""))
-    kept = cleaned.where(f"text != '' or not coalesce({had_text}, false)")
+    kept = drop_repeated_lines(docs).where("text != '' or removed_lines = 0 or text is null")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -37,12 +35,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, in an order that mixes the sources evenly."""
+    """All documents, in an order that mixes the sources by weights between equal ones and their sizes."""
     return in_mixed_order(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The places of all documents' pieces in sequences of 1024 tokens; in order of their ids, these mix the sources evenly.
+    """The places of all documents' pieces in sequences of 1024 tokens; in order of their ids, these mix the sources in the same way.
 
     Stored documents may be read in any order, so they are put in mixed order here.
     """
