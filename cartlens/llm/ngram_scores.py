@@ -1,24 +1,23 @@
 """Language-model scores of documents by stupid backoff, computed with joins.
 
-A word that follows another one often enough in the corpus scores that pair's
-share of the first word's occurrences; any other scores the word's own share of
-the corpus, times a penalty.  A document's score is the mean logarithm over its
-words.
+A word that follows another one anywhere in the corpus scores that pair's share of the
+first word's occurrences; any other scores the word's own share of the corpus, times a
+penalty.  A document's score is the mean logarithm over its words.
 
-The corpus gives one table of n-grams, partitioned by their hashes, with what each
-adds to the logarithm of a text that has it.  Words and pairs that occur once add
-nothing to what every word starts from, so the table leaves them out.  The
-exploded n-grams of the documents are joined to it and summed per document.
+The corpus gives one table of n-grams, as hashes, with what each adds to the logarithm
+of a text that has it.  The exploded n-grams of the documents are joined to it and
+summed per document.  When a corpus scores itself, every pair was seen, so a score is
+made of logarithms of counts alone, and n-grams seen once add nothing.
 
 Few n-grams make up most of a text.  The most frequent ones, a bounded number, are
 sent to all tasks and summed where the text is read, so that only the rare ones
-are shuffled and no frequent one makes a heavy task.
+are shuffled, once per document, and no frequent one makes a heavy task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,20 +30,22 @@ from cartlens.runtime import cut_lineage
 from cartlens.sources.tables import read_table
 
 BACKOFF = 0.4
-# N-grams seen once say nothing beyond the document that has them.
-LEAST_COUNT = 2
 # At most so many of the most frequent n-grams are sent to all tasks, with 16 bytes each.
 BROADCAST_GRAMS = 1_000_000
-# Texts that a task holds as words at a time, when it counts and when it scores, which takes more memory.
-COUNTED_AT_ONCE = 4096
-SCORED_AT_ONCE = 1024
+# Bytes of text that a task holds as words at a time; a longer text is held alone.
+BYTES_AT_ONCE = 2_000_000
 
 
-def parts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches``, at most ``most`` at a time."""
+def parts(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, with at most ``BYTES_AT_ONCE`` of text in the given column at a time, or one row."""
     for batch in batches:
-        for at in range(0, batch.num_rows, most):
-            yield batch.slice(at, most)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +73,7 @@ def word_counts(corpus: DataFrame, text: str = "text") -> DataFrame:
     """(``word``, ``n``) for every distinct word, as its hash."""
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches, COUNTED_AT_ONCE):
+        for batch in parts(batches):
             found, n = np.unique(hashed_words(batch.column(0))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["word", "n"])
 
@@ -83,7 +84,7 @@ def pair_counts(corpus: DataFrame, text: str = "text") -> DataFrame:
     """(``before``, ``word``, ``n``) for every distinct pair of neighbouring words, as their hashes."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches, COUNTED_AT_ONCE):
+        for batch in parts(batches):
             words, owner = hashed_words(batch.column(0))
             same = owner[1:] == owner[:-1]
             before, word = words[:-1][same], words[1:][same]
@@ -94,16 +95,15 @@ def pair_counts(corpus: DataFrame, text: str = "text") -> DataFrame:
     return found.groupBy("before", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def gram_scores(corpus: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
-    """(``gram``, ``n``, ``log``) for every word and pair that the corpus has more than once, and its number of words.
+def corpus_scores(corpus: DataFrame, text: str) -> tuple[DataFrame, int]:
+    """(``gram``, ``n``, ``log``) for every word and pair of a corpus that scores other texts, and its number of words.
 
-    Every word starts from the logarithm of a word seen once, with the penalty.  ``log``
-    is what a word adds to that, or what a pair adds to its second word.
+    Every word of a text starts from the logarithm of a word seen once, with the penalty.
+    ``log`` is what a word adds to that, or what a pair adds to its second word.
     """
-    every = cut_lineage(word_counts(corpus, text), "words")
-    total = every.agg(F.sum("n")).first()[0] or 1
-    words = every.where(F.col("n") >= LEAST_COUNT)
-    pairs = pair_counts(corpus, text).where(F.col("n") >= LEAST_COUNT)
+    words = cut_lineage(word_counts(corpus, text), "words")
+    total = words.agg(F.sum("n")).first()[0] or 1
+    pairs = pair_counts(corpus, text)
     pairs = pairs.join(words.toDF("word", "word_n"), "word").join(words.toDF("before", "before_n"), "before")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,6 +116,25 @@ def gram_scores(corpus: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
     return cut_lineage(words.select(F.col("word").alias("gram"), "n", F.log("n").alias("log")).unionByName(scored), "grams"), total
 
 
+def own_counts(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
+    """(``gram``, ``n``, ``log``) for every word and pair that a corpus has more than once, and its number of words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches):
+            words, owner = hashed_words(batch.column(0))
+            same = owner[1:] == owner[:-1]
+            grams, n = np.unique(np.concatenate([words, pair_hashes(words[:-1][same], words[1:][same])]), return_counts=True)
+            # The number of words goes along, under no n-gram.
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([pa.array(grams), pa.nulls(1, pa.int64())]), pa.array(np.append(n, len(words)))], names=["gram", "n"]
+            )
+
+    counts = docs.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = cut_lineage(counts.where("gram is null or n > 1").select("gram", "n", F.log(F.greatest("n", F.lit(1))).alias("log")), "grams")
+    total = counts.where("gram is null").agg(F.max("n")).first()[0] or 1
+    return counts.where("gram is not null"), total
+
+
 def _level(n: str):
     """Counts in steps of about a fifth, so that there are only a few hundred levels."""
     return F.floor(4 * F.log2(n))
@@ -133,59 +152,96 @@ def frequent_level(scores: DataFrame, most: int) -> int:
     return lowest
 
 
-def backoff_scores(
-    docs: DataFrame, corpus: DataFrame, id: str = "doc_id", text: str = "text", broadcast_grams: int = BROADCAST_GRAMS
-) -> DataFrame:
-    """(``id``, ``words``, ``score``) for every distinct id of ``docs``, under the counts of ``corpus``.
+# The n-grams of some texts, the text that each is from, how often its logarithm counts, and what each text has without them.
+Grams = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
-    ``score`` is the mean natural logarithm of the words' backoff scores: 0 at
-    best, null for a text without words.  Words that the corpus lacks count as
-    seen once.  The texts of one id are scored together; other columns are
-    ignored.
-    """
-    scores, total = gram_scores(corpus, text)
+
+def _summed(
+    docs: DataFrame, id: str, text: str, scores: DataFrame, broadcast_grams: int, split: Callable[[np.ndarray, np.ndarray, int], Grams]
+) -> DataFrame:
+    """(``id``, ``words``, ``score``) of ``docs``: ``split`` turns their words into n-grams, whose logarithms are in ``scores``."""
     is_frequent = _level("n") >= frequent_level(scores, broadcast_grams)
-    frequent = scores.where(is_frequent).select("gram", "log").toArrow()
+    frequent = scores.where(is_frequent).select("gram", "log").toArrow().sort_by("gram")
     sent = docs.sparkSession.sparkContext.broadcast([frequent[k].to_numpy() for k in ("gram", "log")])
-    start = math.log(BACKOFF / total)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per text with its words and the sum that is known here, then one per rare n-gram."""
-        known, logs = map(pa.array, sent.value)
-        for batch in parts(batches, SCORED_AT_ONCE):
+        """A row per text with its words and the sum that is known here, then one per text and rare n-gram."""
+        known, logs = sent.value
+        for batch in parts(batches, 1):
             words, owner = hashed_words(batch.column(1))
-            same = owner[1:] == owner[:-1]
-            gram = pa.array(np.concatenate([words, pair_hashes(words[:-1][same], words[1:][same])]))
-            of = np.concatenate([owner, owner[1:][same]])
-            log = logs.take(pc.index_in(gram, known))
-            rare = log.is_null()
             count = np.bincount(owner, minlength=batch.num_rows)
-            # The first word has none before it, so it bears no penalty.
-            total = count * start - (count > 0) * math.log(BACKOFF)
-            total += np.bincount(of, weights=log.fill_null(0.0).to_numpy(), minlength=batch.num_rows)
-            texts, gram, of = pa.array(np.arange(batch.num_rows)), gram.filter(rare), pa.array(of).filter(rare)
+            gram, of, times, total = split(words, owner, batch.num_rows)
+            order = np.lexsort((of, gram))
+            gram, of, times = gram[order], of[order], times[order]
+            first = np.flatnonzero(np.append(True, (gram[1:] != gram[:-1]) | (of[1:] != of[:-1]))[: len(gram)])
+            gram, of, times = gram[first], of[first], np.add.reduceat(times, first) if len(first) else times
+            at = np.minimum(np.searchsorted(known, gram), max(len(known) - 1, 0))
+            here = known[at] == gram if len(known) else np.zeros(len(gram), bool)
+            total = total + np.bincount(of[here], weights=times[here] * logs[at[here]], minlength=batch.num_rows)
+            away = ~here & (times != 0)
+            texts = np.arange(batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).take(pa.concat_arrays([texts, of.cast(pa.int64())])),
+                    batch.column(0).take(pa.array(np.concatenate([texts, of[away]]))),
                     # A text's own row matches no n-gram; any number spreads these rows over the tasks.
-                    pa.concat_arrays([texts, gram]),
-                    pa.concat_arrays([pa.array(count), pa.nulls(len(gram), pa.int64())]),
-                    pa.concat_arrays([pa.array(total), pa.nulls(len(gram), pa.float64())]),
+                    pa.array(np.concatenate([texts, gram[away]])),
+                    pa.concat_arrays([pa.array(count), pa.nulls(int(away.sum()), pa.int64())]),
+                    pa.array(np.concatenate([total, times[away]])),
                 ],
-                names=["id", "gram", "words", "sum"],
+                names=["id", "gram", "words", "value"],
             )
 
     kind = docs.schema[id].dataType.simpleString()
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(
-        look_up, f"id {kind}, gram long, words long, sum double"
+        look_up, f"id {kind}, gram long, words long, value double"
     )
     rare = scores.where(~is_frequent).select(F.col("gram").alias("key"), "log")
     joined = rows.join(rare, (F.col("gram") == F.col("key")) & F.col("words").isNull(), "left")
-    sums = joined.groupBy("id").agg(F.sum("words").alias("words"), F.sum(F.coalesce("sum", "log")).alias("sum"))
+    value = F.when(F.col("words").isNotNull(), F.col("value")).otherwise(F.col("value") * F.col("log"))
+    sums = joined.groupBy("id").agg(F.sum("words").alias("words"), F.sum(value).alias("sum"))
     return sums.select(F.col("id").alias(id), "words", F.when(F.col("words") > 0, F.col("sum") / F.col("words")).alias("score"))
 
 
+def backoff_scores(
+    docs: DataFrame, corpus: DataFrame, id: str = "doc_id", text: str = "text", broadcast_grams: int = BROADCAST_GRAMS
+) -> DataFrame:
+    """(``id``, ``words``, ``score``) for every distinct id of ``docs``, under the counts of ``corpus``.
+
+    ``score`` is the mean natural logarithm of the words' backoff scores: 0 at
+    best, null for a text without words.  Words that the corpus lacks count as
+    seen once.  The texts of one id are scored together; other columns are
+    ignored.  A very long text is held by its task as a whole.
+    """
+    scores, total = corpus_scores(corpus, text)
+
+    def split(words: np.ndarray, owner: np.ndarray, texts: int) -> Grams:
+        same = owner[1:] == owner[:-1]
+        grams = np.concatenate([words, pair_hashes(words[:-1][same], words[1:][same])])
+        count = np.bincount(owner, minlength=texts)
+        # The first word has none before it, so it bears no penalty.
+        start = count * math.log(BACKOFF / total) - (count > 0) * math.log(BACKOFF)
+        return grams, np.concatenate([owner, owner[1:][same]]), np.ones(len(grams)), start
+
+    return _summed(docs, id, text, scores, broadcast_grams, split)
+
+
+def own_scores(docs: DataFrame, id: str = "doc_id", text: str = "text", broadcast_grams: int = BROADCAST_GRAMS) -> DataFrame:
+    """What ``backoff_scores(docs, docs)`` gives, with less to count and to join."""
+    scores, total = own_counts(docs, text)
+
+    def split(words: np.ndarray, owner: np.ndarray, texts: int) -> Grams:
+        same = owner[1:] == owner[:-1]
+        grams = np.concatenate([words, pair_hashes(words[:-1][same], words[1:][same])])
+        # A pair counts against the occurrences of its first word, and a text's first word against all words.
+        first, last = np.append(True, ~same)[: len(words)], np.append(~same, True)[-len(words) :] if len(words) else same
+        times = np.concatenate([first.astype(float) - ~last, np.ones(int(same.sum()))])
+        start = (np.bincount(owner, minlength=texts) > 0) * -math.log(total)
+        return grams, np.concatenate([owner, owner[1:][same]]), times, start
+
+    return _summed(docs, id, text, scores, broadcast_grams, split)
+
+
 def language_scores_job(spark: SparkSession, root: str) -> DataFrame:
     """A language-model score for every document, under the counts of all documents."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return backoff_scores(docs, docs)
+    return own_scores(docs)

@@ -18,8 +18,7 @@ def plain_scores(texts, corpus):
         ws = (text or "").lower().split()
         logs = [math.log((words[w] or 1) / total) for w in ws[:1]]
         for a, b in zip(ws, ws[1:]):
-            known = pairs[a, b] >= ngram_scores.LEAST_COUNT
-            logs.append(math.log(pairs[a, b] / words[a] if known else ngram_scores.BACKOFF * (words[b] or 1) / total))
+            logs.append(math.log(pairs[a, b] / words[a] if pairs[a, b] else ngram_scores.BACKOFF * (words[b] or 1) / total))
         scores.append((len(ws), sum(logs) / len(logs) if logs else None))
     return scores
 
@@ -35,10 +34,15 @@ def test_scores_match_the_definition(spark, broadcast_grams):
         assert found[k]["score"] == (None if score is None else pytest.approx(score))
 
 
-def test_a_corpus_scores_itself(spark):
-    texts = ["the cat sat", "the cat ran", None, "ran"]
+@pytest.mark.parametrize("broadcast_grams", [0, 4, 1000])
+@pytest.mark.parametrize("own", [True, False])
+def test_a_corpus_scores_itself(spark, monkeypatch, own, broadcast_grams):
+    monkeypatch.setattr(ngram_scores, "BYTES_AT_ONCE", 20)
+    texts = ["the cat sat", "the cat ran", None, "ran", "", "the the the cat", "x " * 500, "once only", "the cat sat"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r["doc_id"]: r["score"] for r in ngram_scores.backoff_scores(docs, docs).collect()}
+    options = {"broadcast_grams": broadcast_grams}
+    scores = ngram_scores.own_scores(docs, **options) if own else ngram_scores.backoff_scores(docs, docs, **options)
+    found = {r["doc_id"]: r["score"] for r in scores.collect()}
     for k, (_, score) in enumerate(plain_scores(texts, texts)):
         assert found[k] == (None if score is None else pytest.approx(score))
 
@@ -48,6 +52,7 @@ def test_empty_tables(spark):
     one = spark.createDataFrame([(1, "a b"), (None, "a b")], "doc_id long, text string")
     assert ngram_scores.backoff_scores(none, one).count() == 0
     assert ngram_scores.backoff_scores(one, none).count() == 2
+    assert ngram_scores.own_scores(none).count() == 0
 
 
 def test_texts_of_one_id_are_scored_together(spark):
