@@ -17,15 +17,18 @@ verified by the likeness of their whole fingerprints.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.components import connected
+from cartlens.runtime import cut_lineage
 from cartlens.sources.tables import read_table
 
 # Steps sampled in each doubling of the walk.
@@ -40,8 +43,9 @@ SEED = 20
 # Texts are embedded in groups of about this many characters.
 CHUNK_CHARS = 1 << 24
 
+# Of two texts at the least likeness, 98 % share a band.
 BANDS = 24
-BAND_SAMPLES = 12
+BAND_SAMPLES = 8
 LEAST_LIKENESS = 0.8
 
 # One printable character per sampled class; "-" stands for the end of the text.
@@ -205,29 +209,59 @@ def _likenesses(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([likeness(x.encode(), y.encode()) for x, y in zip(a, b)], dtype=float)
 
 
+def band_picks(width: int) -> np.ndarray:
+    """The samples that each band looks at, for fingerprints of ``width`` characters; a row per band.
+
+    A sample is picked as often as it weighs in the likeness, so two texts agree on a
+    pick about as often as they are alike.  Most texts have ended in the last doubling,
+    which is left out.
+    """
+    weights = _WEIGHTS[: max(SAMPLES, width - SAMPLES)]
+    at = _random(BANDS * BAND_SAMPLES, width) / 2.0**64 * weights.sum()
+    return np.minimum(np.searchsorted(np.cumsum(weights), at, side="right"), len(weights) - 1).reshape(BANDS, BAND_SAMPLES)
+
+
+def _bands(prints: pd.Series) -> pd.Series:
+    """The hashed bands of each fingerprint, for its own width and for the next one, where slightly longer texts are."""
+    out = []
+    for value in prints:
+        own = np.frombuffer(value.encode().ljust(len(value) + SAMPLES, b"-"), np.uint8)
+        found = []
+        for width in (len(value), len(value) + SAMPLES):
+            picked = own[_band_picks(width)]
+            # Bands that mostly lie behind the end of the text would bring all short texts together.
+            for band in np.flatnonzero((picked != ALPHABET[0]).sum(axis=1) * 2 > BAND_SAMPLES).tolist():
+                found.append(xxhash.xxh64_intdigest(picked[band].tobytes(), width * BANDS + band) - (1 << 63))
+        out.append(found)
+    return pd.Series(out)
+
+
+_band_picks = lru_cache(maxsize=128)(band_picks)
+
+
 def near_texts(prints: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
     """(``fingerprint``, ``group``): groups of distinct fingerprints linked by a likeness of at least ``least``.
 
-    Each band joins the same sampled characters of all fingerprints that agree
-    on them; every member is verified against the first of its band.  Groups
-    carry the smallest fingerprint that can be reached; fingerprints without a
-    link are left out.
+    Fingerprints that agree on all samples of a band are candidates.  The first of a
+    band is compared with all others, then the first of those that are unlike it with
+    the rest, until each is like another or left alone.  Groups carry the smallest
+    fingerprint that can be reached.  One that several rows have is a group too; all
+    others without a link are left out.
     """
-    width = 4 * SAMPLES  # bands look at the start of the walk, which most texts have
-    value = F.rpad("fingerprint", width, "-")
-    picks = _random(BANDS * BAND_SAMPLES, 1).reshape(BANDS, BAND_SAMPLES) % np.uint64(width)
-    keys = [F.xxhash64(F.lit(k), *[F.substring(value, int(p) + 1, 1) for p in band]) for k, band in enumerate(picks)]
-    distinct = prints.select("fingerprint").distinct()
-    banded = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("band"))
-    first = banded.groupBy("band").agg(F.min("fingerprint").alias("first"), F.count(F.lit(1)).alias("size"))
-    pairs = (
-        banded.join(first.where("size > 1"), "band")
-        .where("fingerprint != first")
-        .select(F.col("first").alias("a"), F.col("fingerprint").alias("b"))
-        .distinct()
-    )
-    close = pairs.where(F.pandas_udf(_likenesses, "double")("a", "b") >= least)
-    return connected(close).toDF("fingerprint", "group")
+    distinct = prints.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("rows"))
+    rest = distinct.select("fingerprint", F.explode(F.pandas_udf(_bands, "array<long>")("fingerprint")).alias("band"))
+    rest = cut_lineage(rest, "print-bands")
+    close = [distinct.where("rows > 1").select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b"))]
+    while True:
+        first = rest.groupBy("band").agg(F.min("fingerprint").alias("first"), F.count(F.lit(1)).alias("size"))
+        pairs = rest.join(first.where("size > 1"), "band").where("fingerprint != first")
+        like = F.pandas_udf(_likenesses, "double")("first", "fingerprint")
+        compared = cut_lineage(pairs.select("band", "fingerprint", "first", like.alias("likeness")), "compared-prints")
+        if compared.isEmpty():
+            break
+        close.append(compared.where(F.col("likeness") >= least).select(F.col("first").alias("a"), F.col("fingerprint").alias("b")))
+        rest = compared.where(F.col("likeness") < least).select("fingerprint", "band")
+    return connected(reduce(DataFrame.unionByName, close)).toDF("fingerprint", "group")
 
 
 def edit_likeness_job(spark: SparkSession, root: str) -> DataFrame:

@@ -66,3 +66,20 @@ def test_near_texts_are_grouped(spark):
     found = dict(map(tuple, edit_embedding.near_texts(spark.createDataFrame([(p,) for p in prints], "fingerprint string")).collect()))
     together = sum(p in found and found[p] == found.get(q) for p, q in zip(prints[:20], prints[40:]))
     assert together >= 18 and not set(prints[20:40]) & set(found)
+
+
+def test_recall_against_a_comparison_of_all_pairs(spark):
+    rng = random.Random(6)
+    texts = []
+    for size in (40, 90, 170, 400, 1100, 4000):
+        for _ in range(15):
+            base = text(rng, size + rng.randrange(size // 2))
+            for _ in range(2):
+                at = rng.randrange(len(base))
+                texts.append(base[:at] + rng.choice(["", "#", "##"]) + base[at + 1 :])
+    prints = edit_embedding.embed(texts)
+    found = dict(map(tuple, edit_embedding.near_texts(spark.createDataFrame([(p.decode(),) for p in prints], "fingerprint string")).collect()))
+    pairs = [(a, b) for k, a in enumerate(prints) for b in prints[:k] if a != b and edit_embedding.likeness(a, b) >= edit_embedding.LEAST_LIKENESS]
+    together = sum(found.get(a.decode(), 0) == found.get(b.decode(), 1) for a, b in pairs)
+    assert len(pairs) > 50 and together >= 0.9 * len(pairs)
+    assert edit_embedding.near_texts(spark.createDataFrame([], "fingerprint string")).count() == 0
