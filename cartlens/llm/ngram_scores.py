@@ -53,7 +53,9 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Words are lower-cased and separated by white space; a null text has none.
     """
-    lists = pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.large_string())))
+    # Splitting looks past a text that ends with white space, at whatever lies behind it in memory.
+    trimmed = pc.utf8_rtrim_whitespace(pc.utf8_lower(texts.cast(pa.large_string())))
+    lists = pc.utf8_split_whitespace(trimmed)
     words, owner = lists.flatten(), pc.list_parent_indices(lists)
     filled = pc.not_equal(words, "")
     words, owner = words.filter(filled).dictionary_encode(), owner.filter(filled)

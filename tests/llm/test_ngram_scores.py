@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from cartlens.llm import ngram_scores
@@ -23,6 +24,15 @@ def plain_scores(texts, corpus):
     return scores
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\u3000"])
+def test_white_space_at_the_end_belongs_to_no_word(blank):
+    texts = ["a b" + blank, blank + "b", "b" + blank * 2, blank, blank + "a" + blank]
+    words, owner = ngram_scores.hashed_words(pa.array(texts))
+    a, b = ngram_scores.hashed_words(pa.array(["a b"]))[0]
+    assert words.tolist() == [a, b, b, b, a]
+    assert owner.tolist() == [0, 0, 1, 2, 4]
+
+
 @pytest.mark.parametrize("broadcast_grams", [0, 4, 1000])
 def test_scores_match_the_definition(spark, broadcast_grams):
     corpus = ["the cat sat on the mat", "The cat ran", "a dog  sat on\nthe mat", None, "", "x " * 3000]
