@@ -12,11 +12,16 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Folders handed out by fresh_dir and not removed since.
 _made: set[str] = set()
+# Folders of the tables to remove at the end of the innermost block of passing_tables; each thread has its own.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
 def work_root(spark: SparkSession) -> str:
@@ -54,10 +59,28 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`cut_lineage` writes within this block when the block ends.
+
+    What is needed after it must be written below :func:`fresh_dir` within the block.
+    """
+    written: list[str] = []
+    outer = _passing.set(written)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for path in written:
+            remove_written(spark, path)
+
+
 def remove_written(spark: SparkSession, path: str) -> None:
     """Remove a folder that this process got from :func:`fresh_dir`; refuse any other."""
     if path not in _made:

@@ -1,4 +1,8 @@
-from cartlens.runtime import cut_lineage, fresh_dir, work_root
+import os
+
+import pytest
+
+from cartlens.runtime import cut_lineage, fresh_dir, passing_tables, work_root
 from cartlens.sources.tables import optional_table
 from cartlens.streaming.jobs import exact_pattern
 
@@ -15,6 +19,18 @@ def test_cut_lineage_keeps_rows(spark):
     assert sorted(tuple(r) for r in cut_lineage(df).collect()) == [(i, 2 * i) for i in range(10)]
 
 
+def test_passing_tables_go_when_their_block_ends(spark):
+    paths = lambda df: [f.removeprefix("file://") for f in df.inputFiles()]
+    before = cut_lineage(spark.range(3))
+    with pytest.raises(ValueError), passing_tables(spark):
+        inner = paths(cut_lineage(spark.range(3)))
+        assert inner and all(map(os.path.exists, inner))
+        raise ValueError
+    after = cut_lineage(spark.range(3))
+    assert not any(map(os.path.exists, inner))
+    assert before.count() == after.count() == 3
+
+
 def test_exact_pattern_matches_only_the_given_name():
     assert exact_pattern("/data/orders.parquet") == "/data/orders.parque[t]"
     assert exact_pattern("/data/orders.parquet/") == "/data/orders.parque[t]"
