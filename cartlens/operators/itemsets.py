@@ -3,9 +3,11 @@
 A basket is the set of distinct products of one order.  Pair counts follow
 the a-priori rule: a pair found in ``min_orders`` baskets has each product in
 at least that many baskets, so infrequent products are dropped before any
-pair is formed.  Every basket is cut into blocks of about ``block`` products,
-nearly always a single one, and each pair of blocks is a join key of its own,
-so no task holds more than two blocks of one order, however large it is.
+pair is formed.  Each product of a basket is then sent, in one row, the more
+frequent ones beside it, and pairs are only formed where they are counted: a
+shuffled pair takes one id instead of a row.  As the rarer product of a pair
+decides where it is counted, a product found in most baskets makes no task
+heavy.  A row holds at most ``block`` partners.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ def baskets(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
         .select("order_id", "product_id")
+        # Few lines repeat, and what follows works order by order: this shuffle serves it too.
+        .repartition("order_id")
         .distinct()
     )
 
@@ -32,32 +36,14 @@ def product_basket_counts(basket_items: DataFrame) -> DataFrame:
 
 def pair_counts(basket_items: DataFrame, min_orders: int, block: int = 256) -> DataFrame:
     """(product_a, product_b, pair_orders) for pairs in at least ``min_orders`` baskets."""
-    frequent = product_basket_counts(basket_items).where(F.col("orders") >= min_orders).select("product_id")
-    # Both the basket sizes and the pairs read these items; writing them computes them once.
-    items = cut_lineage(basket_items.join(frequent, "product_id", "inner"), "basket-items")
-    blocks = items.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("__nb"))
-    blocked = items.join(blocks, "order_id").withColumn(
-        "__blk", F.pmod(F.xxhash64("product_id"), F.col("__nb")).cast("int")
-    )
-    # Item x of block i meets item y of block j (i <= j) under the key (order, i, j) only.
-    low = blocked.select(
-        "order_id",
-        F.col("__blk").alias("__lo"),
-        F.explode(F.sequence(F.col("__blk"), F.col("__nb") - 1)).alias("__hi"),
-        F.col("product_id").alias("__x"),
-    )
-    high = blocked.select(
-        "order_id",
-        F.explode(F.sequence(F.lit(0), F.col("__blk"))).alias("__lo"),
-        F.col("__blk").alias("__hi"),
-        F.col("product_id").alias("__y"),
-    )
-    met = low.join(high, ["order_id", "__lo", "__hi"], "inner").where(
-        (F.col("__lo") < F.col("__hi")) | (F.col("__x") < F.col("__y"))
-    )
-    return (
-        met.select(F.least("__x", "__y").alias("product_a"), F.greatest("__x", "__y").alias("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("pair_orders"))
-        .where(F.col("pair_orders") >= min_orders)
-    )
+    frequent = product_basket_counts(basket_items).where(F.col("orders") >= min_orders)
+    # The shuffle by order carries plain rows; products are gathered once they lie together.
+    held = basket_items.join(cut_lineage(frequent, "frequent-products"), "product_id")
+    basket = F.array_sort(F.collect_list(F.struct("orders", "product_id")))["product_id"]
+    gathered = held.groupBy("order_id").agg(basket.alias("basket"))
+    places = gathered.select("basket", F.posexplode("basket").alias("at", "rarer")).where(F.col("at") < F.size("basket") - 1)
+    starts = F.explode(F.sequence(F.col("at") + 2, F.size("basket"), F.lit(block))).alias("start")
+    rows = places.select("basket", "rarer", starts).select("rarer", F.slice("basket", F.col("start"), F.lit(block)).alias("others"))
+    met = rows.repartition("rarer").select("rarer", F.explode("others").alias("other"))
+    counted = met.groupBy("rarer", "other").agg(F.count(F.lit(1)).alias("pair_orders")).where(F.col("pair_orders") >= min_orders)
+    return counted.select(F.least("rarer", "other").alias("product_a"), F.greatest("rarer", "other").alias("product_b"), "pair_orders")

@@ -141,3 +141,11 @@ def test_itemsets_keep_baskets_emptied_by_pruning(spark):
     lines = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
     got = {tuple(r[0]): r[2] for r in cp.frequent_itemsets(lines, min_support=0.5).collect()}
     assert got == {(8,): 55, (9,): 55, (8, 9): 55}
+
+
+def test_pairs_are_formed_where_they_are_counted(spark):
+    items = spark.createDataFrame([(o, p) for o in range(4) for p in range(o, 6)], "order_id long, product_id long")
+    found = pair_counts(items, min_orders=2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(rarer" in plan and "hashpartitioning(product_a" not in plan
+    assert {(r[0], r[1]): r[2] for r in found.collect()} == {(a, b): min(a, 3) + 1 for b in range(6) for a in range(1, b)}
