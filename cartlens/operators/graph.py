@@ -2,10 +2,8 @@
 
 Both algorithms keep the graph in DataFrames (one row per node or edge) and
 run each round as joins and aggregations, so the graph never has to fit on one
-machine.  Each round's state is persisted so the next round reads it instead
-of recomputing the chain, and every few rounds the state is checkpointed to
-the shared checkpoint folder, which cuts the lineage: a lost executor then
-recomputes at most the rounds since the last checkpoint.
+machine.  Rounds write their state to the shared work folder, which cuts the
+lineage.
 """
 
 from __future__ import annotations
@@ -14,56 +12,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.components import connected
 from cartlens.runtime import cut_lineage
 
 
-def _both_directions(edges: DataFrame) -> DataFrame:
-    return edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 200, checkpoint_every: int = 4) -> DataFrame:
-    """(node, component): the smallest node id reachable from each node.
-
-    Each round takes the smallest label among a node and its neighbours, then
-    jumps every label to its own label (pointer jumping), which roughly halves
-    the distance labels still have to travel.  Rounds stop when no label moves.
-    """
-    adj = cut_lineage(_both_directions(edges).distinct())
-    labels = cut_lineage(adj.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for round_no in range(1, max_rounds + 1):
-        from_neighbours = (
-            adj.join(labels.withColumnRenamed("node", "src"), "src", "inner")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("nbr"))
-        )
-        spread = labels.join(from_neighbours, "node", "left").select(
-            "node", F.least("label", F.coalesce("nbr", "label")).alias("label")
-        )
-        jumped = (
-            spread.alias("a")
-            .join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(
-                F.col("a.node").alias("node"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-        )
-        if round_no % checkpoint_every == 0:
-            jumped = cut_lineage(jumped)
-        else:
-            jumped = jumped.persist(StorageLevel.MEMORY_AND_DISK)
-        moved = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node", "inner")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels.unpersist()
-        labels = jumped
-        if moved == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component): the smallest node id reachable from each node."""
+    return connected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
 
 
 def weighted_pagerank(
