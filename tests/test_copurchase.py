@@ -149,3 +149,17 @@ def test_pairs_are_formed_where_they_are_counted(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(rarer" in plan and "hashpartitioning(product_a" not in plan
     assert {(r[0], r[1]): r[2] for r in found.collect()} == {(a, b): min(a, 3) + 1 for b in range(6) for a in range(1, b)}
+
+
+def test_scores_of_a_long_chain_settle_in_few_rounds(spark):
+    from cartlens.operators.graph import weighted_pagerank
+
+    n, d = 40, 0.85
+    edges = spark.createDataFrame([(i, i + 1, 1 + i % 3) for i in range(n - 1)], "src long, dst long, weight long")
+    got = {r["node"]: r["score"] for r in weighted_pagerank(edges, max_rounds=40).collect()}
+    weights = {(i, i + 1): 1 + i % 3 for i in range(n - 1)}
+    weights |= {(b, a): w for (a, b), w in weights.items()}
+    total = [sum(w for (a, _), w in weights.items() if a == i) for i in range(n)]
+    for i in range(n):
+        given = sum(got[a] * w / total[a] for (a, b), w in weights.items() if b == i)
+        assert abs(got[i] - ((1 - d) / n + d * given)) < 1e-6 * got[i]
