@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.expressions import utc_date
 from cartlens.plans.customers import unique_orders
-from cartlens.runtime import fresh_dir
+from cartlens.runtime import fresh_dir, remove_written
 from cartlens.sources.tables import read_table
 
 KEYS = ("order_date", "department_id")
@@ -32,7 +32,9 @@ def daily_sales(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Dat
     placed = unique_orders(orders).select("order_id", utc_date("placed_at").alias("order_date"), "received_at")
     filed = products.select("product_id", "department_id")
     baskets = (
-        lines.distinct()
+        # Few lines repeat, and this shuffle also serves the join and the count per order.
+        lines.repartition("order_id")
+        .distinct()
         .join(placed, "order_id")
         .join(filed, "product_id", "left")
         .groupBy(*KEYS, "order_id")
@@ -90,11 +92,21 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_history(path: str, orders: DataFrame, lines: DataFrame, products: DataFrame, months: int = 6) -> None:
-    """Apply orders received over a long time as one delivery per ``months`` months of receipt."""
+    """Apply orders received over a long time as one delivery per ``months`` months of receipt.
+
+    Lines are dealt to the deliveries once, so that each reads its own only.
+    """
+    spark = orders.sparkSession
     month = F.year("received_at") * 12 + F.month("received_at") - 1
     period = F.floor(month / months)
+    dealt = lines.join(unique_orders(orders).select("order_id", period.alias("period")), "order_id")
+    dealt_at = fresh_dir(spark, "delivered-lines")
+    dealt.write.partitionBy("period").parquet(dealt_at)
+    delivered = spark.read.schema(dealt.schema).parquet(dealt_at)
     for (number,) in orders.select(period).distinct().orderBy(period).collect():
-        apply_delivery(path, f"p{number}", orders.where(period == number), lines, products)
+        own = delivered.where(F.col("period") == number).select(lines.columns)
+        apply_delivery(path, f"p{number}", orders.where(period == number), own, products)
+    remove_written(spark, dealt_at)
 
 
 def daily_sales_mart_job(spark: SparkSession, root: str) -> DataFrame:

@@ -39,3 +39,12 @@ def test_late_orders_correct_stored_days(spark, tmp_path):
     assert totals() == {("2025-03-01", 4): (1, 1), ("2025-03-01", None): (1, 1)}
     mart.apply_delivery(path, "april", late, lines, products)
     assert totals() == {("2025-03-01", 4): (2, 2), ("2025-03-01", None): (1, 1), ("2025-04-19", None): (1, 1)}
+
+
+def test_each_delivery_gets_its_own_lines_only(spark, sf0001, tmp_path, monkeypatch):
+    tables = [read_table(spark, sf0001, name) for name in ("grocery_orders", "order_lines_prior", "products")]
+    seen = []
+    monkeypatch.setattr(mart, "apply_delivery", lambda path, name, orders, lines, products: seen.append(lines.count()))
+    mart.apply_history(str(tmp_path), *tables)
+    known = tables[1].join(tables[0].select("order_id").distinct(), "order_id").count()
+    assert len(seen) > 1 and sum(seen) == known
