@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from cartlens.runtime import cut_lineage
 
+# Basket items whose pairs one task counts: a few million pairs.
+TASK_ITEMS = 400_000
+
 
 def baskets(lines: DataFrame) -> DataFrame:
     """Distinct (order_id, product_id) of lines with a product."""
@@ -36,14 +39,16 @@ def product_basket_counts(basket_items: DataFrame) -> DataFrame:
 
 def pair_counts(basket_items: DataFrame, min_orders: int, block: int = 256) -> DataFrame:
     """(product_a, product_b, pair_orders) for pairs in at least ``min_orders`` baskets."""
-    frequent = product_basket_counts(basket_items).where(F.col("orders") >= min_orders)
+    frequent = cut_lineage(product_basket_counts(basket_items).where(F.col("orders") >= min_orders), "frequent-products")
+    # More items get more tasks, so that the pairs of each fit into its memory.
+    tasks = 1 + (frequent.agg(F.sum("orders")).first()[0] or 0) // TASK_ITEMS
     # The shuffle by order carries plain rows; products are gathered once they lie together.
-    held = basket_items.join(cut_lineage(frequent, "frequent-products"), "product_id")
+    held = basket_items.join(frequent, "product_id")
     basket = F.array_sort(F.collect_list(F.struct("orders", "product_id")))["product_id"]
     gathered = held.groupBy("order_id").agg(basket.alias("basket"))
     places = gathered.select("basket", F.posexplode("basket").alias("at", "rarer")).where(F.col("at") < F.size("basket") - 1)
     starts = F.explode(F.sequence(F.col("at") + 2, F.size("basket"), F.lit(block))).alias("start")
     rows = places.select("basket", "rarer", starts).select("rarer", F.slice("basket", F.col("start"), F.lit(block)).alias("others"))
-    met = rows.repartition("rarer").select("rarer", F.explode("others").alias("other"))
+    met = rows.repartition(tasks, "rarer").select("rarer", F.explode("others").alias("other"))
     counted = met.groupBy("rarer", "other").agg(F.count(F.lit(1)).alias("pair_orders")).where(F.col("pair_orders") >= min_orders)
     return counted.select(F.least("rarer", "other").alias("product_a"), F.greatest("rarer", "other").alias("product_b"), "pair_orders")

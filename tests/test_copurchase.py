@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -143,7 +144,8 @@ def test_itemsets_keep_baskets_emptied_by_pruning(spark):
     assert got == {(8,): 55, (9,): 55, (8, 9): 55}
 
 
-def test_pairs_are_formed_where_they_are_counted(spark):
+def test_pairs_are_formed_where_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr("cartlens.operators.itemsets.TASK_ITEMS", 5)
     items = spark.createDataFrame([(o, p) for o in range(4) for p in range(o, 6)], "order_id long, product_id long")
     found = pair_counts(items, min_orders=2)
     plan = found._jdf.queryExecution().executedPlan().toString()
@@ -163,3 +165,11 @@ def test_scores_of_a_long_chain_settle_in_few_rounds(spark):
     for i in range(n):
         given = sum(got[a] * w / total[a] for (a, b), w in weights.items() if b == i)
         assert abs(got[i] - ((1 - d) / n + d * given)) < 1e-6 * got[i]
+
+
+def test_more_basket_items_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("cartlens.operators.itemsets.TASK_ITEMS", 5)
+    items = spark.createDataFrame([(o, p) for o in range(6) for p in range(5)], "order_id long, product_id long")
+    found = pair_counts(items, min_orders=2)
+    assert re.search(r"hashpartitioning\(rarer#\d+L?, 7\)", found._jdf.queryExecution().executedPlan().toString())
+    assert [r[2] for r in found.collect()] == [6] * 10
