@@ -74,17 +74,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
-def _append_to_table(
-    stream: DataFrame, table: str, checkpoint: str, every: str | None
-) -> StreamingQuery | None:
-    """Append a stream through the file sink, which skips batch numbers that the table already has.
+def _check_begun_with(spark: SparkSession, table: str, checkpoint: str) -> None:
+    """Refuse to continue a table with another checkpoint than the one that began it.
 
-    A new checkpoint would number its batches from 0 again and lose them, so a
-    table is only continued with the checkpoint that began it.
+    The file sink skips batch numbers that the table already has.  A new checkpoint would
+    number its batches from 0 again and lose them.
     """
-    spark = stream.sparkSession
     if _exists(spark, posixpath.join(table, "_spark_metadata")) and not _exists(spark, posixpath.join(checkpoint, "metadata")):
         raise ValueError(f"{table} was begun with another checkpoint than {checkpoint}; use that one or a new table")
+
+
+def _append_to_table(
+    stream: DataFrame, table: str, checkpoint: str, every: str | None
+) -> StreamingQuery | None:
+    """Append a stream to a table through the file sink, exactly once."""
+    _check_begun_with(stream.sparkSession, table, checkpoint)
     return run_stream(
         stream.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint, every
     )
@@ -115,14 +119,39 @@ def load_lines(
     return _append_to_table(read_stream(spark, source, max_files_per_trigger), table, checkpoint, every)
 
 
-def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every line with the customer, number and time of its order, once both have arrived.
+def _arrivals(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Both streams as one, so that a micro-batch sees lines and orders in one order of arrival."""
+    known = F.struct("order_id", "user_id", "order_number", "placed_at")
+    line, order = F.struct(*lines.columns), known
+    empty = lambda columns, frame: F.lit(None).cast(frame.select(columns.alias("c")).schema["c"].dataType)
+    return lines.select(line.alias("line"), empty(order, orders).alias("order")).unionAll(
+        orders.select(empty(line, lines), order.alias("order"))
+    )
+
+
+def join_arrivals(batch: DataFrame, batch_id: int, state: str) -> None:
+    """Store a micro-batch of :func:`_arrivals` below ``state``: its new orders, and its lines with their orders.
 
-    Either may come first, by any time, so the join keeps lines and orders in its
-    state for good; re-sent copies of an order add nothing.
+    A line whose order has not come yet is stored as not ``known``.  It is joined in the one
+    batch that brings its order, as only orders with new ids are kept.  Everything is a join of
+    stored tables, so neither lines nor orders are held in memory.
     """
-    known = orders_ingest(orders).select("order_id", "user_id", "order_number", "placed_at")
-    return lines.join(known, "order_id").select(*lines.columns, "user_id", "order_number", "placed_at")
+    spark = batch.sparkSession
+    orders_at, lines_at = posixpath.join(state, "orders"), posixpath.join(state, "lines")
+    new = batch.where("order is not null").select("order.*").dropDuplicates(["order_id"])
+    if batch_id:
+        earlier = spark.read.parquet(orders_at).where(F.col("batch_id") < batch_id)
+        new = new.join(earlier, "order_id", "left_anti")
+    new.write.mode("overwrite").parquet(posixpath.join(orders_at, f"batch_id={batch_id}"))
+    orders = spark.read.parquet(orders_at).where(F.col("batch_id") <= batch_id).withColumn("known", F.lit(True))
+    lines = batch.where("line is not null").select("line.*")
+    columns = [*lines.columns, "user_id", "order_number", "placed_at"]
+    joined = lines.join(orders, "order_id", "left").select(*columns, F.coalesce("known", F.lit(False)).alias("known"))
+    if batch_id:
+        waiting = spark.read.parquet(lines_at).where(~F.col("known") & (F.col("batch_id") < batch_id)).select(lines.columns)
+        late = waiting.join(orders.where(F.col("batch_id") == batch_id), "order_id")
+        joined = joined.unionByName(late.select(*columns, "known"))
+    joined.write.mode("overwrite").parquet(posixpath.join(lines_at, f"batch_id={batch_id}"))
 
 
 def load_lines_with_orders(
@@ -134,9 +163,24 @@ def load_lines_with_orders(
     max_files_per_trigger: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery | None:
-    """Append every line whose order is known to a table exactly once, as line and order files arrive."""
+    """Append every line with the customer, number and time of its order to a table exactly once.
+
+    Either may come first, by any time; re-sent copies of an order add nothing.  What has
+    arrived is stored below ``checkpoint``, and the joined lines go from there to the table.
+    """
     lines, orders = (read_stream(spark, s, max_files_per_trigger) for s in (lines_source, orders_source))
-    return _append_to_table(lines_with_orders(lines, orders), table, checkpoint, every)
+    state, delivery = posixpath.join(checkpoint, "arrived"), posixpath.join(checkpoint, "delivery")
+    _check_begun_with(spark, table, delivery)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        # A batch repeated after a failure may be on its way to the table: once stored in full, it stays as it is.
+        if not _exists(spark, posixpath.join(state, "lines", f"batch_id={batch_id}", "_SUCCESS")):
+            join_arrivals(batch, batch_id, state)
+        stored_at = posixpath.join(state, "lines")
+        stored = spark.readStream.schema(spark.read.parquet(stored_at).schema).parquet(stored_at)
+        _append_to_table(stored.where("known").drop("known", "batch_id"), table, delivery, None)
+
+    return run_stream(_arrivals(lines, orders).writeStream.foreachBatch(deliver), posixpath.join(checkpoint, "arrivals"), every)
 
 
 # --- running aggregates ------------------------------------------------------

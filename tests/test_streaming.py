@@ -159,3 +159,19 @@ def test_closed_hours_do_not_depend_on_the_order_of_files(spark, odd, tmp_path,
     if order == (0, 1, 2, 3):
         delivered = spark.read.parquet(table)
         assert delivered.select("delivery").distinct().count() == 2
+
+
+def test_joined_lines_are_stored_not_held_and_a_repeated_batch_adds_none(spark, odd, tmp_path):
+    lines = _split(f"{odd}/order_lines_prior.parquet", str(tmp_path / "lines"), 2)
+    landing = [str(tmp_path / "landing"), f"{odd}/grocery_orders.parquet"]
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    for some in ([lines[0]], [lines[1]]):
+        _land(some, landing[0])
+        jobs.load_lines_with_orders(spark, *landing, table, ckpt)
+    assert not [folder for folder, _, _ in os.walk(ckpt) if os.path.basename(folder) == "state"]
+    # As if the job had stopped between storing its last batch and recording that it had.
+    commits = os.path.join(ckpt, "arrivals", "commits")
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(commits, name))
+    jobs.load_lines_with_orders(spark, *landing, table, ckpt)
+    assert_same(spark.read.parquet(table), odd, jobs.STREAM_LINES_WITH_ORDERS_SQL)
