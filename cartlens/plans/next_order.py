@@ -22,6 +22,9 @@ from cartlens.plans.validation import normalised_eval_set
 from cartlens.runtime import cut_lineage
 from cartlens.sources.tables import read_table
 
+# Purchases whose partners one task scores: a few million at fifty partners each.
+TASK_PURCHASES = 50_000
+
 
 def reorder_candidates(orders: DataFrame, prior: DataFrame, train: DataFrame) -> DataFrame:
     """One row per product bought before by a customer with a train or test order.
@@ -98,10 +101,9 @@ def reorder_prediction_scores(orders: DataFrame, prior: DataFrame, train: DataFr
 def close_partners(items: DataFrame, partners: int, min_orders: int) -> DataFrame:
     """(product_id, partner, likelihood): the products found most often in baskets with each product,
     and the share of the product's baskets that hold them."""
-    pairs = pair_counts(items, min_orders)
-    both = pairs.select(F.col("product_a").alias("product_id"), F.col("product_b").alias("partner"), "pair_orders").unionAll(
-        pairs.select("product_b", "product_a", "pair_orders")
-    )
+    # One row gives both directions, so that pairs are counted once.
+    ends = [F.struct(F.col(a).alias("product_id"), F.col(b).alias("partner")) for a, b in (("product_a", "product_b"), ("product_b", "product_a"))]
+    both = pair_counts(items, min_orders).select(F.explode(F.array(*ends)).alias("ends"), "pair_orders").select("ends.*", "pair_orders")
     closest = Window.partitionBy("product_id").orderBy(F.desc("pair_orders"), "partner")
     return (
         both.withColumn("place", F.row_number().over(closest))
@@ -111,6 +113,27 @@ def close_partners(items: DataFrame, partners: int, min_orders: int) -> DataFram
     )
 
 
+def best_partners(taken: DataFrame, partners: DataFrame, k: int) -> DataFrame:
+    """(user_id, product_id, score): the ``k`` best products beside those ``taken`` (distinct user_id, product_id).
+
+    A product's score is the sum of its likelihoods as a partner of what the customer took.  Purchases
+    meet many times as many partners, so these are never shuffled: customers are dealt to tasks first,
+    and each task looks up the partner lists, which are as long as the catalog.
+    """
+    tasks = 1 + taken.count() // TASK_PURCHASES
+    lists = partners.groupBy("product_id").agg(F.collect_list(F.struct(F.col("partner").alias("product_id"), "likelihood")).alias("near"))
+    # A taken product comes along without a likelihood, which tells it from the others.
+    own = F.array(F.struct("product_id", F.lit(None).cast("double").alias("likelihood")))
+    met = taken.repartition(tasks, "user_id").join(F.broadcast(lists), "product_id", "left")
+    met = met.select("user_id", F.explode(F.when(F.col("near").isNull(), own).otherwise(F.concat(own, "near"))).alias("one"))
+    scores = met.select("user_id", "one.*").groupBy("user_id", "product_id").agg(
+        F.sum("likelihood").alias("score"), F.max(F.col("likelihood").isNull()).alias("taken")
+    )
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    ranked = scores.where(~F.col("taken")).withColumn("place", F.row_number().over(best))
+    return ranked.where(F.col("place") <= k).select("user_id", "product_id", "score")
+
+
 def popular_unbought(bought: DataFrame, customers: DataFrame, k: int) -> DataFrame:
     """(user_id, product_id, place): the ``k`` products with most customers that each customer hasn't
     bought, the most popular one with the smallest place."""
@@ -148,7 +171,7 @@ def product_recommendations_holdout(
     partners don't give enough products, popular ones follow.
     """
     known = customer_orders(orders).select("order_id", "user_id")
-    items = baskets(prior).join(known, "order_id")
+    items = cut_lineage(baskets(prior).join(known, "order_id"), "purchases")
     bought = cut_lineage(items.select("user_id", "product_id").distinct(), "bought-products")
     train_lines = train.join(known, "order_id").select("user_id", "product_id")
     customers = cut_lineage(train_lines.select("user_id").distinct(), "train-customers")
@@ -159,13 +182,8 @@ def product_recommendations_holdout(
         .withColumn("new", F.lit(1))
     )
     popular = cut_lineage(popular_unbought(bought, customers, k), "popular-unbought")
-    near = (
-        bought.join(customers, "user_id")
-        .join(close_partners(items.select("order_id", "product_id"), partners, min_orders), "product_id")
-        .groupBy("user_id", F.col("partner").alias("product_id"))
-        .agg(F.sum("likelihood").alias("score"))
-        .join(bought, ["user_id", "product_id"], "left_anti")
-    )
+    partner_lists = close_partners(items.select("order_id", "product_id"), partners, min_orders)
+    near = best_partners(bought.join(customers, "user_id"), cut_lineage(partner_lists, "close-partners"), k)
     ranked = (
         near.unionAll(popular.select("user_id", "product_id", (-F.col("place")).cast("double")))
         .groupBy("user_id", "product_id")

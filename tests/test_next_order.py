@@ -93,6 +93,26 @@ def test_partners_of_bought_products_come_first(spark):
     assert rows == {first: ([2, 9], 1, 1, 0), second: ([4, 9], 1, 1, 1), 99: ([9, 1], 0, 0, 0)}
 
 
+def test_best_partners_are_scored_where_purchases_lie(spark):
+    # Made-up purchases and partners; product 9 has no partners, and customer 3 took nothing else.
+    taken = [(user, product) for user in (1, 2) for product in range(user, 6)] + [(3, 9)]
+    near = {(a, b): ((a * b) % 4 + 1) / 4 for a in range(1, 6) for b in range(1, 9) if a != b}
+    expected = []
+    for user in (1, 2, 3):
+        mine = {p for u, p in taken if u == user}
+        scores = {b: sum(near.get((a, b), 0.0) for a in mine) for a in mine for b in range(1, 9) if (a, b) in near and b not in mine}
+        expected += [(user, b, scores[b]) for b in sorted(scores, key=lambda b: (-scores[b], b))[:2]]
+    got = next_order.best_partners(
+        spark.createDataFrame(taken, "user_id long, product_id long"),
+        spark.createDataFrame([(*pair, x) for pair, x in near.items()], "product_id long, partner long, likelihood double"),
+        k=2,
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    # Read from the top, the plan has no shuffle before it comes to the partners of each purchase.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert -1 < plan.index("Generate explode") < plan.index("Exchange")
+
+
 def test_no_orders_give_no_rows(spark):
     orders, lines = spark.createDataFrame([], ORDERS), spark.createDataFrame([], LINES)
     assert next_order.reorder_prediction_scores(orders, lines, lines).isEmpty()
