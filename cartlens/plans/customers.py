@@ -17,6 +17,9 @@ from cartlens.functions.expressions import MICROS_PER_DAY, count_if, is_repeat,
 from cartlens.plans.validation import LINE_COLUMNS
 from cartlens.sources.tables import optional_table, read_table
 
+# Lines that one task groups by customer and product.
+TASK_LINES = 1_000_000
+
 
 def unique_orders(orders: DataFrame) -> DataFrame:
     """One row per order_id (rows sharing an order_id are identical copies)."""
@@ -106,9 +109,14 @@ def _customer_lines(orders: DataFrame, lines: DataFrame, order_columns: list[str
 
 
 def user_product_history(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per (customer, product): orders containing it, first and last order number."""
+    """Per (customer, product): orders containing it, first and last order number.
+
+    Hardly any lines fall together before they lie by customer and product, so they are dealt
+    as they are, to more tasks the more there are: each groups about as many in its memory.
+    """
     return (
-        _customer_lines(orders, lines, ["user_id", "order_number"])
+        _customer_lines(orders, lines.select("order_id", "product_id"), ["user_id", "order_number"])
+        .repartition(1 + lines.count() // TASK_LINES, "user_id", "product_id")
         .groupBy("user_id", "product_id")
         .agg(
             F.count_distinct("order_id").alias("times_bought"),
