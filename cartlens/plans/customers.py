@@ -137,12 +137,20 @@ GROUP BY o.user_id, l.product_id
 
 
 def user_reorder_ratio(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per customer, the share of lines after the first order flagged as repeats."""
+    """Per customer, the share of lines after the first order flagged as repeats.
+
+    Lines are counted per order first, so that the join and its sorts hold a row per order.
+    """
+    per_order = (
+        lines.where(F.col("product_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("lines"), count_if(is_repeat()).alias("repeat_lines"))
+    )
     return (
-        _customer_lines(orders, lines, ["user_id", "order_number"])
+        per_order.join(customer_orders(orders).select("order_id", "user_id", "order_number"), "order_id")
         .where(F.col("order_number") > 1)
         .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("lines"), count_if(is_repeat()).alias("repeat_lines"))
+        .agg(F.sum("lines").alias("lines"), F.sum("repeat_lines").alias("repeat_lines"))
         .withColumn("reorder_ratio", ratio("repeat_lines", "lines"))
     )
 

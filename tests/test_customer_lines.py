@@ -22,3 +22,10 @@ def test_more_lines_are_grouped_in_more_tasks(tables, monkeypatch):
     assert "hashpartitioning(user_id" in (plan := got._jdf.queryExecution().executedPlan().toString())
     assert "REPARTITION_BY_NUM" in plan and ", 5), REPARTITION_BY_NUM" in plan
     assert sorted(map(tuple, got.collect())) == [(5, 7, 2, 1, 2), (5, 8, 1, 1, 1), (5, 9, 1, 2, 2)]
+
+
+def test_lines_are_counted_per_order_before_they_meet_the_orders(tables):
+    got = customers.user_reorder_ratio(*tables)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert -1 < plan.index("Join ") < plan.rindex("partial_count")
+    assert list(map(tuple, got.collect())) == [(5, 3, 2, 2 / 3)]
