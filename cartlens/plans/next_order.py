@@ -42,7 +42,7 @@ def reorder_candidates(orders: DataFrame, prior: DataFrame, train: DataFrame) ->
         .agg(F.max("trained").alias("trained"))
     )
     histories = (
-        known.join(prior.select("order_id"), "order_id", "left_semi")
+        known.join(prior.select("order_id").distinct(), "order_id", "left_semi")
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("customer_orders"), F.max("order_number").alias("last_order"))
     )
@@ -55,9 +55,10 @@ def reorder_candidates(orders: DataFrame, prior: DataFrame, train: DataFrame) ->
     taken = train_lines.where(F.col("product_id").isNotNull()).distinct().withColumn("taken", F.lit(1))
     bought = F.when(F.col("trained"), F.coalesce("taken", F.lit(0)))
     held_out = F.col("user_id") % 5 == 0
+    # The products already lie by customer and product, so what was taken joins them first.
     return (
-        products.join(histories.join(customers, "user_id"), "user_id")
-        .join(taken, ["user_id", "product_id"], "left")
+        products.join(taken, ["user_id", "product_id"], "left")
+        .join(histories.join(customers, "user_id"), "user_id")
         .select(
             "user_id",
             "product_id",

@@ -1,5 +1,7 @@
 """Scores and recommendations for the next order, held against brute force and held-out orders."""
 
+import re
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -36,6 +38,19 @@ def test_candidates_equal_sql(scores, odd):
     assert_same(scores.drop("score"), odd, CANDIDATES_SQL)
 
 
+def test_candidates_are_dealt_by_customer_and_product_once(spark, odd):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        found = next_order.reorder_candidates(*next_order._read(spark, odd))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    # Once for the products bought before, and once for those of the train orders.
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\w+, product_id#", plan)) == 2
+
+
 def test_scores_rank_held_out_customers_better_than_the_share_of_orders(scores):
     held = scores.where("split = 'holdout'").withColumns(
         {"share": F.col("product_orders") / F.col("customer_orders"), "bought": F.col("bought").cast("double")}
