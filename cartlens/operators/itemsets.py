@@ -19,15 +19,20 @@ from cartlens.runtime import cut_lineage
 
 # Basket items whose pairs one task counts: a few million pairs.
 TASK_ITEMS = 400_000
+# Lines whose orders one task gathers.
+TASK_LINES = 400_000
 
 
 def baskets(lines: DataFrame) -> DataFrame:
-    """Distinct (order_id, product_id) of lines with a product."""
+    """Distinct (order_id, product_id) of lines with a product.
+
+    More lines get more tasks, so that the orders of each fit into its memory.
+    """
     return (
         lines.where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
         .select("order_id", "product_id")
         # Few lines repeat, and what follows works order by order: this shuffle serves it too.
-        .repartition("order_id")
+        .repartition(1 + lines.count() // TASK_LINES, "order_id")
         .distinct()
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators.graph import connected_components, weighted_pagerank
-from cartlens.operators.itemsets import baskets, pair_counts, product_basket_counts
+from cartlens.operators.itemsets import TASK_LINES, baskets, pair_counts, product_basket_counts
 from cartlens.runtime import cut_lineage
 from cartlens.sources.tables import read_table
 
@@ -82,21 +82,21 @@ FROM p, n, c ca, c cc WHERE ca.product_id = p.a AND cc.product_id = p.c
 def frequent_itemsets(lines: DataFrame, min_support: float = MIN_ITEMSET_SUPPORT) -> DataFrame:
     """Every product set held by at least ceil(min_support x N) baskets (FP-growth).
 
-    A set holding an infrequent product is itself infrequent, so baskets are
-    cut down to frequent products before they are gathered into arrays; every
-    basket stays a row (possibly empty), which keeps N the number of baskets.
+    A set holding an infrequent product is itself infrequent, so only frequent
+    products are gathered into arrays; every basket stays a row (possibly
+    empty), which keeps N the number of baskets.
     """
     items = cut_lineage(baskets(lines), "baskets")
-    orders = items.select("order_id").distinct()
-    need = math.ceil(min_support * orders.count())
-    frequent = product_basket_counts(items).where(F.col("orders") >= need).select("product_id")
-    gathered = (
-        items.join(frequent, "product_id", "left_semi")
+    need = math.ceil(min_support * items.select("order_id").distinct().count())
+    frequent = product_basket_counts(items).where(F.col("orders") >= need).select("product_id", F.col("product_id").alias("kept"))
+    # More baskets are gathered by more tasks; the list leaves out the nulls of infrequent products.
+    transactions = (
+        items.join(frequent, "product_id", "left")
+        .select("order_id", "kept")
+        .repartition(1 + items.count() // TASK_LINES, "order_id")
         .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("items"))
-    )
-    transactions = orders.join(gathered, "order_id", "left").select(
-        F.coalesce("items", F.array().cast("array<bigint>")).alias("items")
+        .agg(F.collect_list("kept").alias("items"))
+        .select("items")
     )
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(transactions)
     found = model.freqItemsets

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from cartlens.operators import itemsets
 from cartlens.operators.itemsets import pair_counts
 from cartlens.plans import copurchase as cp
 from tests.oracle import assert_same, duck
@@ -173,3 +174,14 @@ def test_more_basket_items_are_counted_by_more_tasks(spark, monkeypatch):
     found = pair_counts(items, min_orders=2)
     assert re.search(r"hashpartitioning\(rarer#\d+L?, 7\)", found._jdf.queryExecution().executedPlan().toString())
     assert [r[2] for r in found.collect()] == [6] * 10
+
+
+def test_more_lines_are_gathered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "TASK_LINES", 100)
+    monkeypatch.setattr(cp, "TASK_LINES", 100)
+    # Ids spread over tasks; every order has product 1, and every tenth product 2 as well.
+    rows = [(o, p) for o in range(2000) for p in ([1, 2, 2] if o % 10 == 0 else [1, None])]
+    lines = spark.createDataFrame(rows, "order_id long, product_id long")
+    assert itemsets.baskets(lines).rdd.getNumPartitions() == 1 + len(rows) // 100
+    got = {tuple(r[0]): r[2] for r in cp.frequent_itemsets(lines, min_support=0.1).collect()}
+    assert got == {(1,): 2000, (2,): 200, (1, 2): 200}
