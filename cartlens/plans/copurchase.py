@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators.graph import connected_components, weighted_pagerank
-from cartlens.operators.itemsets import TASK_LINES, baskets, pair_counts, product_basket_counts
+from cartlens.operators.itemsets import TASK_LINES, baskets, by_order, pair_counts, product_basket_counts
 from cartlens.runtime import cut_lineage
 from cartlens.sources.tables import read_table
 
@@ -26,7 +26,8 @@ MIN_ITEMSET_SUPPORT = 0.01
 
 def product_pair_counts(lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
     """(product_a < product_b, pair_orders) for pairs in at least ``min_orders`` baskets."""
-    return pair_counts(baskets(lines), min_orders)
+    # A product has at least as many lines as baskets, and lines are counted without a shuffle by order.
+    return pair_counts(baskets(lines), min_orders, counts=cut_lineage(product_basket_counts(lines), "product-lines"))
 
 
 PRODUCT_PAIR_COUNTS_SQL = """
@@ -41,8 +42,8 @@ def association_rules(lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> Da
     """Rules antecedent -> consequent with support, confidence and lift, both directions."""
     # Baskets feed the pair counts, the per-product counts and the total.
     items = cut_lineage(baskets(lines), "baskets")
-    pairs = pair_counts(items, min_orders)
-    per_product = product_basket_counts(items)
+    per_product = cut_lineage(product_basket_counts(items), "product-baskets")
+    pairs = pair_counts(by_order(items), min_orders, counts=per_product)
     baskets_total = items.select("order_id").distinct().count()
     directed = pairs.select(
         F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "pair_orders"

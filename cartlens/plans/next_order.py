@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.operators.itemsets import baskets, pair_counts, product_basket_counts
+from cartlens.operators.itemsets import baskets, by_order, pair_counts, product_basket_counts
 from cartlens.plans.customers import customer_orders
 from cartlens.plans.validation import normalised_eval_set
 from cartlens.runtime import cut_lineage
@@ -104,12 +104,13 @@ def close_partners(items: DataFrame, partners: int, min_orders: int) -> DataFram
     and the share of the product's baskets that hold them."""
     # One row gives both directions, so that pairs are counted once.
     ends = [F.struct(F.col(a).alias("product_id"), F.col(b).alias("partner")) for a, b in (("product_a", "product_b"), ("product_b", "product_a"))]
-    both = pair_counts(items, min_orders).select(F.explode(F.array(*ends)).alias("ends"), "pair_orders").select("ends.*", "pair_orders")
+    counts = cut_lineage(product_basket_counts(items), "product-baskets")
+    both = pair_counts(by_order(items), min_orders, counts=counts).select(F.explode(F.array(*ends)).alias("ends"), "pair_orders").select("ends.*", "pair_orders")
     closest = Window.partitionBy("product_id").orderBy(F.desc("pair_orders"), "partner")
     return (
         both.withColumn("place", F.row_number().over(closest))
         .where(F.col("place") <= partners)
-        .join(product_basket_counts(items), "product_id")
+        .join(counts, "product_id")
         .select("product_id", "partner", (F.col("pair_orders") / F.col("orders")).alias("likelihood"))
     )
 

@@ -185,3 +185,21 @@ def test_more_lines_are_gathered_by_more_tasks(spark, monkeypatch):
     assert itemsets.baskets(lines).rdd.getNumPartitions() == 1 + len(rows) // 100
     got = {tuple(r[0]): r[2] for r in cp.frequent_itemsets(lines, min_support=0.1).collect()}
     assert got == {(1,): 2000, (2,): 200, (1, 2): 200}
+
+
+def test_pair_counts_shuffle_the_lines_once(spark, monkeypatch):
+    # Only two products are listed as common, and no table is small enough to be broadcast without being asked to.
+    for name, value in (("COMMON_PRODUCTS", 2), ("TASK_ITEMS", 50), ("TASK_LINES", 50)):
+        monkeypatch.setattr(itemsets, name, value)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Product 9 is in every order; there are repeated lines and lines without a product.
+        rows = [(o, p) for o in range(30) for p in (9, o % 3, 3 + o % 5, 3 + o % 5, None, 100 + o)]
+        found = cp.product_pair_counts(spark.createDataFrame(rows, "order_id long, product_id long"), min_orders=2)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["rarer", "order_id"]
+        held = {o: {p for i, p in rows if i == o and p is not None} for o in range(30)}
+        assert {(r[0], r[1]): r[2] for r in found.collect()} == _brute_pairs(held, 2)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
