association_rules: count pairs once, in smaller tasks

Symptom: the query spilled to disk while it sorted the baskets by product, and it counted every product pair twice, once for the rule in each direction.
Evidence: on 15.3 million lines 4 MB were spilled, the largest task held 319 MB, and 1,109 MB of shuffle data were read as 1,654 MB, because the second count read the pairs again.
Fix: a pair is counted once and then gives both its rules. The tasks that count pairs are half as large, and their number still follows the number of basket items. The stored baskets are dealt out by order without the sort by product.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2337 -> 1880 s, shuffle 9.16 -> 8.48 GB, spill 1.97 -> 0.00 GB, read 2.17 -> 1.78 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 503 -> 570 MB; at 6 GB of input CPU 11196 -> 8752 s, shuffle 55.41 -> 52.76 GB, spill 14.48 -> 0.78 GB, read 13.03 -> 10.71 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 571 -> 570 MB.

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from cartlens.runtime import cut_lineage
 
-# Basket items whose pairs one task counts: a few million pairs.
-TASK_ITEMS = 400_000
+# Basket items whose pairs one task counts: about a million pairs.
+TASK_ITEMS = 200_000
 # Lines whose orders one task gathers.
 TASK_LINES = 400_000
 # Products looked up by their number of baskets: a short list for any catalog and any number of orders.

@@ -45,15 +45,16 @@ def association_rules(lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> Da
     per_product = cut_lineage(product_basket_counts(items), "product-baskets")
     pairs = pair_counts(by_order(items), min_orders, counts=per_product)
     baskets_total = items.select("order_id").distinct().count()
-    directed = pairs.select(
-        F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "pair_orders"
-    ).unionByName(
-        pairs.select(F.col("product_b").alias("antecedent"), F.col("product_a").alias("consequent"), "pair_orders")
-    )
-    with_counts = (
-        directed.join(per_product.select(F.col("product_id").alias("antecedent"), F.col("orders").alias("__na")), "antecedent")
-        .join(per_product.select(F.col("product_id").alias("consequent"), F.col("orders").alias("__nc")), "consequent")
-        .withColumn("__n", F.lit(baskets_total))
+    known = pairs
+    for product, orders in (("product_a", "orders_a"), ("product_b", "orders_b")):
+        known = known.join(per_product.select(F.col("product_id").alias(product), F.col("orders").alias(orders)), product)
+    # A pair gives both its rules only once it is counted, so that pairs are counted once.
+    ends = [
+        F.struct(F.col(f"product_{x}").alias("antecedent"), F.col(f"product_{y}").alias("consequent"), F.col(f"orders_{x}").alias("__na"), F.col(f"orders_{y}").alias("__nc"))
+        for x, y in ("ab", "ba")
+    ]
+    with_counts = known.select("pair_orders", F.explode(F.array(*ends)).alias("ends")).select(
+        "pair_orders", "ends.*", F.lit(baskets_total).alias("__n")
     )
     support = F.col("pair_orders") / F.col("__n")
     confidence = F.col("pair_orders") / F.col("__na")

@@ -203,3 +203,15 @@ def test_pair_counts_shuffle_the_lines_once(spark, monkeypatch):
         assert {(r[0], r[1]): r[2] for r in found.collect()} == _brute_pairs(held, 2)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rules_of_both_directions_come_from_one_count(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "TASK_ITEMS", 5)
+    # Product 1 is in every order; there are repeated lines and lines without a product.
+    rows = [(o, p) for o in range(12) for p in (1, 2 + o % 2, 2 + o % 2, None)]
+    found = cp.association_rules(spark.createDataFrame(rows, "order_id long, product_id long"), min_orders=2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(rarer") == 1
+    assert {tuple(r) for r in found.collect()} == {
+        (1, 2, 6, 0.5, 0.5, 1.0), (2, 1, 6, 0.5, 1.0, 1.0), (1, 3, 6, 0.5, 0.5, 1.0), (3, 1, 6, 0.5, 1.0, 1.0)
+    }
