@@ -54,3 +54,19 @@ def test_name_key_ignores_case_blanks_and_composition():
     decomposed = "Cre\u0300me  Brule\u0301e "
     assert name_key_text(decomposed) == name_key_text("crème brulée")
     assert name_key_text("Crème-Brûlée") != name_key_text("Crème Brûlée")
+
+
+def test_columns_are_profiled_one_by_one(spark):
+    # Repeated rows, nulls, both zeros, not-a-number, an empty text, composed and decomposed letters, and an empty table.
+    rows = [(1, 0.0, "\u00e9"), (1, -0.0, "e\u0301"), (2, float("nan"), ""), (2, float("nan"), ""), (None, None, None)]
+    tables = {
+        "known": spark.createDataFrame(rows, "id long, share double, name string"),
+        "empty": spark.createDataFrame([], "id int"),
+    }
+    found = pr.column_profile(tables)
+    # An expanded row would hold every column once for each column, and tasks would keep them all.
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {
+        ("known", "id", "bigint", 5, 1, 2), ("known", "share", "double", 5, 1, 2), ("known", "name", "string", 5, 1, 3),
+        ("empty", "id", "int", 0, 0, 0),
+    }
